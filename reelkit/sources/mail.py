@@ -36,7 +36,7 @@ def read_mail_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) and split into lines, so line numbers
     are exact per file; mail files are small, and files spread across tasks.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"), F.col("value")
     )
     lines = raw.select("file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
