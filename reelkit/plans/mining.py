@@ -134,3 +134,23 @@ def first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ten complete-row movie baskets with the greatest reviewer ids, pos 1 first."""
     baskets = movie_baskets(table(spark, folder, "review_history"), complete_rows_only=True)
     return B.first_baskets(baskets, "reviewer", 10, descending=True).select("pos", "reviewer", "movies")
+
+
+def raw_reviews_to_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """From the crawl: normalise (quarantining bad ratings), keep complete rows, mine movie rules.
+
+    Reviewers are grouped by their numeric code, so names that share a code
+    share a basket. Itemsets and rules are written; returns the rules.
+    """
+    from reelkit.operators import reviews as R
+
+    work = run_folder(spark, "raw-to-rules")
+    raw = table(spark, folder, "raw_reviews")
+    R.quarantine(raw).write.mode("overwrite").parquet(f"{work}/quarantine")
+    R.normalize_valid(raw).write.mode("overwrite").parquet(f"{work}/normalized")
+    normalized = spark.read.parquet(f"{work}/normalized")
+    baskets = movie_baskets(normalized, complete_rows_only=True)
+    mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE)
+    mined.itemsets.write.mode("overwrite").parquet(f"{work}/itemsets")
+    mined.rules.write.mode("overwrite").parquet(f"{work}/rules")
+    return spark.read.parquet(f"{work}/rules")
