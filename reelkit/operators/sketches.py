@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def distinct_per_group(
-    df: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = 1000, out: str = "est"
+    df: DataFrame, group: str, value: str, rsd: float = 0.02, exact_below: int = 1000, out: str = "est"
 ) -> DataFrame:
     """Estimated distinct non-null ``value`` per non-null ``group``; exact where the estimate is small.
 
@@ -24,6 +24,11 @@ def distinct_per_group(
     estimate is under ``exact_below`` are recounted exactly from their own rows
     only (a semi-join keeps large groups out of that shuffle), so small groups
     come out exact and large ones within a few ``rsd`` of the truth.
+
+    The shuffled volume is one sketch per group per input partition, and the
+    sketch grows fourfold each time ``rsd`` halves: 0.02 gives 4096 registers
+    (about 3.3 KB) with a 1.6% standard error, so a 5% error is three standard
+    errors away.
     """
     rows = df.where(F.col(group).isNotNull())
     est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
