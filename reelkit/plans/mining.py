@@ -55,10 +55,12 @@ def top_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return P.top_itemsets(itemsets, TOP_ITEMSETS)
 
 
-def write_mining_outputs(mined: P.Mined, baskets: DataFrame, key: str, items: str, out: str) -> dict[str, str]:
-    """Write itemsets, rules and per-basket suggestions side by side under ``out``."""
+def mine_and_write(
+    baskets: DataFrame, key: str, items: str, min_support: float, min_confidence: float, out: str
+) -> dict[str, str]:
+    """Mine ``baskets`` and store itemsets, rules and per-basket suggestions side by side under ``out``."""
     paths = {name: f"{out}/{name}" for name in ("itemsets", "rules", "predictions")}
-    mined.itemsets.write.mode("overwrite").parquet(paths["itemsets"])
+    mined = P.mine(baskets, items, min_support, min_confidence, folder=paths["itemsets"])
     mined.rules.write.mode("overwrite").parquet(paths["rules"])
     rules = baskets.sparkSession.read.parquet(paths["rules"])
     P.predict(baskets, rules, key, items).write.mode("overwrite").parquet(paths["predictions"])
@@ -72,8 +74,8 @@ def mine_movie_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """
     history = table(spark, folder, "review_history")
     baskets = movie_baskets(history, complete_rows_only=True).persist()
-    mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE)
-    paths = write_mining_outputs(mined, baskets, "reviewer", "movies", run_folder(spark, "movie-baskets"))
+    out = run_folder(spark, "movie-baskets")
+    paths = mine_and_write(baskets, "reviewer", "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE, out)
     baskets.unpersist()
     return spark.read.parquet(paths["itemsets"])
 
@@ -90,8 +92,8 @@ def mine_review_id_baskets(spark: SparkSession, folder: str) -> DataFrame:
     returns the itemsets.
     """
     baskets = review_id_baskets(table(spark, folder, "raw_reviews")).persist()
-    mined = P.mine(baskets, "items", REVIEW_ID_SUPPORT, REVIEW_ID_CONFIDENCE)
-    paths = write_mining_outputs(mined, baskets, "reviewer", "items", run_folder(spark, "review-id-baskets"))
+    out = run_folder(spark, "review-id-baskets")
+    paths = mine_and_write(baskets, "reviewer", "items", REVIEW_ID_SUPPORT, REVIEW_ID_CONFIDENCE, out)
     baskets.unpersist()
     return spark.read.parquet(paths["itemsets"])
 
@@ -150,7 +152,6 @@ def raw_reviews_to_rules(spark: SparkSession, folder: str) -> DataFrame:
     R.normalize_valid(raw).write.mode("overwrite").parquet(f"{work}/normalized")
     normalized = spark.read.parquet(f"{work}/normalized")
     baskets = movie_baskets(normalized, complete_rows_only=True)
-    mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE)
-    mined.itemsets.write.mode("overwrite").parquet(f"{work}/itemsets")
+    mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE, folder=f"{work}/itemsets")
     mined.rules.write.mode("overwrite").parquet(f"{work}/rules")
     return spark.read.parquet(f"{work}/rules")

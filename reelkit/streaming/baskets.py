@@ -78,8 +78,7 @@ def basket_stream(
         if itemsets_path:
             baskets = spark.read.parquet(baskets_path).select(key, "movies")
             if baskets.limit(1).count():
-                mined = P.mine(baskets, "movies", min_support)
-                mined.itemsets.write.mode("overwrite").parquet(itemsets_path)
+                P.mine(baskets, "movies", min_support, folder=itemsets_path)
 
     writer = reviews.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
