@@ -51,14 +51,14 @@ def tokenize(c: Column | str) -> Column:
 def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column:
     """Drop tokens exactly equal to a stop word, keeping order and repeats of the rest.
 
-    The stop list is embedded in the plan as a literal array, so the caller must
-    bound its size (see ``operators.corpus.stop_word_list``).
+    The stop list is embedded in the plan as literals, which Spark turns into a
+    hash-set lookup, so each token costs one probe whatever the list's length;
+    the caller must bound its size (see ``operators.corpus.stop_word_list``).
     """
     words = sorted(set(stop_words))
     if not words:
         return _col(tokens)
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, t))
+    return F.filter(_col(tokens), lambda t: ~t.isin(words))
 
 
 def strip_token_suffix(t: Column) -> Column:

@@ -33,17 +33,26 @@ def parse_lines(lines: DataFrame, file: str = "file", line_no: str = "line_no",
 def read_mail_files(spark: SparkSession, path: str) -> DataFrame:
     """A (file, line_no, line) table from tab-separated text files under ``path``.
 
-    Each file is read whole (``wholetext``) and split into lines, so line numbers
-    are exact per file; mail files are small, and files spread across tasks.
+    Files are read line by line in splits, so one very large file still spreads
+    over many tasks. Lines end at a newline only (a carriage return stays in the
+    line for ``parse_lines`` to remove). Each line's number comes from its split:
+    Spark reads a split's lines in file order, so a line's position in its split
+    plus the line counts of the file's earlier splits gives its number. The
+    per-split table has one row per split, so its running sums are cheap.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"), F.col("value")
+    raw = spark.read.option("lineSep", "\n").text(path)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    lines = raw.select("file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    # A final newline leaves one empty trailing element; it is not a line.
-    last = F.max("pos").over(Window.partitionBy("file"))
-    return (
-        lines.withColumn("_last", last)
-        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    splits = lines.groupBy("_path", "_block").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return lines.join(splits, ["_path", "_block"]).select(
+        "file", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
