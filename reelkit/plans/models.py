@@ -22,6 +22,11 @@ TRAIN_RATIO = 0.75
 SPLIT_SEED = 42
 METRIC_K = 100
 RECOMMEND_K = 10
+EVALUATION_COLUMNS = [
+    "rmse", "mae", "r2", "explained_variance",
+    "map_at_k", "ndcg_at_k", "precision_at_k", "recall_at_k",
+    "scored_rows", "test_rows",
+]
 
 
 def movie_index_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +76,20 @@ def train_evaluate(pairs: DataFrame, work: str, k: int = METRIC_K) -> DataFrame:
     scored = A.score(fitted, test).select("reviewer", "movie", "rating", F.col("prediction").cast("double"))
     scored.write.mode("overwrite").parquet(f"{work}/scored")
     scored = spark.read.parquet(f"{work}/scored")
-    rating = M.rating_metrics(scored).drop("n_pairs")
+    rating = M.rating_metrics(scored).withColumnRenamed("n_pairs", "scored_rows")
     ranked = M.top_k(scored.select("reviewer", "movie", "prediction"), k)
     ranking = M.ranking_metrics(M.per_user_ranking(ranked, test, k), k).drop("n_reviewers")
-    counts = scored.agg(F.count(F.lit(1)).cast("long").alias("scored_rows")).crossJoin(
-        test.agg(F.count(F.lit(1)).cast("long").alias("test_rows"))
-    )
-    return rating.crossJoin(ranking).crossJoin(counts)
+    tested = test.agg(F.count(F.lit(1)).cast("long").alias("test_rows"))
+    return side_by_side([rating, ranking, tested]).select(*EVALUATION_COLUMNS)
+
+
+def side_by_side(rows: list[DataFrame]) -> DataFrame:
+    """Put single-row results (global aggregates, exactly one row each) into one row."""
+    keyed = [r.withColumn("_one", F.lit(1)) for r in rows]
+    out = keyed[0]
+    for more in keyed[1:]:
+        out = out.join(more, "_one")
+    return out.drop("_one")
 
 
 def als_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
