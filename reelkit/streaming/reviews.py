@@ -48,8 +48,11 @@ def dedup_stream(
     """Append each distinct record of a review stream to ``out`` exactly once.
 
     Records with equal ``keys`` are copies of one fetch, so only the keys are
-    kept in state, not the review bodies. Copies may arrive far apart, so state
-    is not expired; a RocksDB state store keeps it off the JVM heap.
+    kept in state, not the review bodies. Copies may arrive far apart and a
+    first copy may be old, so there is no watermark: state is never expired and
+    no record is ever dropped as late. State grows with the distinct fetches;
+    at scale run the session with the RocksDB state store provider so it lives
+    off the JVM heap.
     """
     deduped = raw.dropDuplicates(list(keys))
     writer = deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
