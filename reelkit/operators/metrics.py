@@ -93,18 +93,37 @@ def top_k(
 def per_user_ranking(
     ranked: DataFrame, truth_items: DataFrame, k: int = 100, user: str = "reviewer", item: str = "movie"
 ) -> DataFrame:
-    """Per user in both inputs: n_truth, hits, ap_sum (sum of h/i) and dcg."""
-    g = truth_items.select(user, item).distinct()
-    sizes = g.groupBy(user).agg(F.count(F.lit(1)).alias("n_truth"))
-    hits = ranked.join(g.withColumn("_hit", F.lit(1)), [user, item], "left").fillna(0, subset=["_hit"])
-    w = Window.partitionBy(user).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hits = hits.withColumn("_h", F.sum("_hit").over(w))
-    per_user = hits.groupBy(user).agg(
-        F.sum("_hit").alias("hits"),
-        F.sum(F.when(F.col("_hit") == 1, F.col("_h") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
-        F.sum(F.when(F.col("_hit") == 1, 1.0 / F.log2(F.col("rank") + 1)).otherwise(0.0)).alias("dcg"),
+    """Per user in both inputs: n_truth, hits, ap_sum (sum of h/i) and dcg.
+
+    Listed and true (user, item) cells are stacked and grouped once, so the
+    truth table is read and shuffled a single time, its repeats removed by the
+    map-side part of that aggregation. A second grouping by user counts the
+    true items and gathers the ranks of the hits, at most ``k`` per user
+    however many items the user has; AP and DCG are folds over those ranks.
+    """
+    listed = ranked.select(
+        user, item, F.col("rank").cast("int").alias("_rank"), F.lit(None).cast("int").alias("_truth")
+    )
+    truth = truth_items.select(user, item, F.lit(None).cast("int").alias("_rank"), F.lit(1).alias("_truth"))
+    cells = listed.unionByName(truth).groupBy(user, item).agg(
+        F.min("_rank").alias("_rank"), F.max("_truth").alias("_truth")
+    )
+    is_hit = F.col("_rank").isNotNull() & F.col("_truth").isNotNull() & F.col(item).isNotNull()
+    per_user = cells.groupBy(user).agg(
+        F.count("_truth").alias("n_truth"),
+        F.count("_rank").alias("_listed"),
+        F.array_sort(F.collect_list(F.when(is_hit, F.col("_rank")))).alias("_hits"),
+    )
+    # The j-th hit (from 0) at rank r adds (j + 1) / r to AP and 1 / log2(r + 1) to DCG.
+    ap = F.aggregate(F.transform("_hits", lambda r, j: (j + 1) / r), F.lit(0.0), lambda acc, x: acc + x)
+    dcg = F.aggregate(F.transform("_hits", lambda r: 1.0 / F.log2(r + 1)), F.lit(0.0), lambda acc, x: acc + x)
+    return per_user.where((F.col("_listed") > 0) & (F.col("n_truth") > 0) & F.col(user).isNotNull()).select(
+        user,
+        F.size("_hits").cast("long").alias("hits"),
+        ap.alias("ap_sum"),
+        dcg.alias("dcg"),
+        "n_truth",
     )
-    return per_user.join(sizes, user, "inner")
 
 
 def ranking_metrics(per_user: DataFrame, k: int = 100, map_divisor: str = "min") -> DataFrame:
