@@ -44,9 +44,13 @@ def distinct_per_group(
 
 
 def quantiles_per_group(
-    df: DataFrame, group: str, value: str, probs: list[float], names: list[str], accuracy: int = 10_000
+    df: DataFrame, group: str, value: str, probs: list[float], names: list[str], accuracy: int = 1_000
 ) -> DataFrame:
-    """Row count and approximate percentiles of ``value`` per group (rank error about 1/accuracy)."""
+    """Row count and approximate percentiles of ``value`` per group (rank error about 1/accuracy).
+
+    The per-group summary a task ships grows with ``accuracy``; 1000 keeps the
+    rank error near 0.1%, ten times inside a 1% tolerance.
+    """
     q = F.percentile_approx(F.col(value), probs, accuracy)
     agg = df.groupBy(group).agg(F.count(F.lit(1)).cast("long").alias("n"), q.alias("_q"))
     return agg.select(group, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
@@ -72,13 +76,17 @@ def frequent_pairs(
     """Item pairs whose estimated basket support is at least ``threshold - error``.
 
     Supports are counted by FP-Growth on a Bernoulli sample of baskets, sized so
-    that with probability ``confidence`` every estimate is within ``error``;
-    when the table holds fewer baskets than that, all of them are used.
+    that with probability ``confidence`` every pair's estimate is within
+    ``error`` (a union bound over all pairs of the distinct items); when the
+    table holds fewer baskets than that, all of them are used.
     """
-    n = baskets.where(F.col(items).isNotNull()).count()
+    present = baskets.where(F.col(items).isNotNull())
+    n = present.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "item_a string, item_b string, est_support double")
-    fraction = min(1.0, sample_size(error, confidence) / n)
+    n_items = present.select(F.explode(items).alias("_item")).agg(F.count_distinct("_item")).first()[0]
+    candidates = max(1, n_items * (n_items - 1) // 2)
+    fraction = min(1.0, sample_size(error, confidence, candidates) / n)
     sample = baskets.where(F.col(items).isNotNull())
     if fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
@@ -86,6 +94,7 @@ def frequent_pairs(
     if m == 0:
         return baskets.sparkSession.createDataFrame([], "item_a string, item_b string, est_support double")
     fp = FPGrowth(itemsCol=items, minSupport=max(threshold - error, 1.0 / m), minConfidence=1.0)
+    fp = fp.setNumPartitions(baskets.sparkSession.sparkContext.defaultParallelism)
     pairs = fp.fit(sample.select(items)).freqItemsets.where(F.size("items") == 2)
     ordered = F.array_sort("items")
     return pairs.select(
