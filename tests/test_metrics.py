@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.ml.evaluation import RankingEvaluator, RegressionEvaluator
 
 from reelkit.operators import metrics as M
 
@@ -61,3 +65,34 @@ def test_top_k_ties_and_limit(spark):
     df = spark.createDataFrame(rows, "reviewer int, movie string, prediction double")
     got = [(r["rank"], r["movie"]) for r in M.top_k(df, 3).orderBy("rank").collect()]
     assert got == [(1, "e"), (2, "a"), (3, "b")]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(st.integers(0, 11), min_size=1, max_size=9, unique=True),
+            st.lists(st.integers(0, 11), min_size=1, max_size=6, unique=True),
+        ),
+        min_size=1,
+        max_size=8,
+    ),
+    st.sampled_from([1, 3, 5]),
+)
+def test_ranking_metrics_equal_spark_ranking_evaluator(spark, users, k):
+    preds, truth, lists = [], [], []
+    for u, (ranked_items, true_items) in enumerate(users):
+        n = len(ranked_items)
+        preds += [(u, f"i{item:02d}", float(n - pos)) for pos, item in enumerate(ranked_items)]
+        truth += [(u, f"i{item:02d}") for item in true_items]
+        lists.append(([float(x) for x in ranked_items], [float(x) for x in true_items]))
+    ranked = M.top_k(spark.createDataFrame(preds, "reviewer int, movie string, prediction double"), k)
+    known = spark.createDataFrame(truth, "reviewer int, movie string")
+    got = M.ranking_metrics(M.per_user_ranking(ranked, known, k), k).first()
+    frame = spark.createDataFrame(lists, "prediction array<double>, label array<double>")
+    for ours, theirs in [
+        ("map_at_k", "meanAveragePrecisionAtK"), ("ndcg_at_k", "ndcgAtK"),
+        ("precision_at_k", "precisionAtK"), ("recall_at_k", "recallAtK"),
+    ]:
+        want = RankingEvaluator(metricName=theirs, k=k).evaluate(frame)
+        assert math.isclose(got[ours], want, rel_tol=1e-9, abs_tol=1e-12), (ours, got[ours], want)
