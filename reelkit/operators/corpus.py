@@ -37,7 +37,8 @@ def _remove_by_join(df: DataFrame, tokens: str, stop_words: DataFrame, keys: lis
     exploded = df.select(*keys, F.posexplode(tokens).alias("_pos", "_tok"))
     kept = exploded.join(words, "_tok", "left_anti")
     regrouped = kept.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
+        # A set of (position, token): copies of one line give their tokens once.
+        F.transform(F.array_sort(F.collect_set(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
     )
     return (
         df.join(regrouped, keys, "left")

@@ -75,3 +75,28 @@ def test_preprocess_order_of_steps(spark):
     df = spark.createDataFrame(rows, "c string")
     got = [r[0] for r in df.select(text.preprocess("c", stop)).collect()]
     assert got == ["The film clas", "café BUS a_b 42", "it cat cat", "", "last row"]
+
+
+def test_large_stop_lists_take_the_join_path_with_equal_results(spark, monkeypatch):
+    from reelkit.operators import corpus
+
+    # Invented mail lines; line 2 of a.tsv appears twice, as a copied row.
+    lines = spark.createDataFrame(
+        [
+            ("a.tsv", 1, "id\tlabel\tcontent"),
+            ("a.tsv", 2, '1\tspam\tThe cats and the dogs "run"'),
+            ("a.tsv", 2, '1\tspam\tThe cats and the dogs "run"'),
+            ("a.tsv", 3, "2\tham\tthe the the"),
+            ("b.tsv", 2, "3\tham\t"),
+        ],
+        "file string, line_no int, line string",
+    )
+    stop = spark.createDataFrame([("en", "the"), ("en", "and"), ("de", "und")], "lang string, word string")
+    from reelkit.sources.mail import parse_lines
+
+    parsed = parse_lines(lines)
+    inline = sorted(tuple(r) for r in corpus.labelled_corpus(parsed, stop).collect())
+    monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)
+    joined = sorted(tuple(r) for r in corpus.labelled_corpus(parsed, stop).collect())
+    assert joined == inline
+    assert [r[-1] for r in inline] == ["The cat dog run", "The cat dog run", "", ""]
