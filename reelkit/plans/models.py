@@ -36,8 +36,10 @@ def movie_index_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit_history(spark: SparkSession, folder: str) -> tuple[A.FittedModel, DataFrame, str]:
     history = table(spark, folder, "review_history")
-    pairs = RT.average_pairs(history, count_col=None)
     work = run_folder(spark, "als")
+    # The rating matrix feeds both the item index and the fit; store it once.
+    RT.average_pairs(history, count_col=None).write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
     item_map = A.item_index(pairs, "movie", "movie_idx", f"{work}/index")
     fitted = A.fit(pairs, item_map)
     fitted.model.write().overwrite().save(f"{work}/model")
