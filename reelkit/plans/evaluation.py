@@ -9,7 +9,6 @@ movie the reviewer has a row for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelkit.operators import metrics as M
 from reelkit.operators import ratings as RT

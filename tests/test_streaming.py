@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from reelkit.operators import reviews as R
 from reelkit.streaming import baskets as SB
