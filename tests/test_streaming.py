@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-
 from reelkit.operators import reviews as R
 from reelkit.streaming import baskets as SB
 from reelkit.streaming import corpus as SC
