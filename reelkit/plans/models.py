@@ -86,12 +86,15 @@ def train_evaluate(pairs: DataFrame, work: str, k: int = METRIC_K) -> DataFrame:
 
 
 def side_by_side(rows: list[DataFrame]) -> DataFrame:
-    """Put single-row results (global aggregates, exactly one row each) into one row."""
-    keyed = [r.withColumn("_one", F.lit(1)) for r in rows]
-    out = keyed[0]
-    for more in keyed[1:]:
-        out = out.join(more, "_one")
-    return out.drop("_one")
+    """Put single-row results (global aggregates with distinct columns) into one row.
+
+    The rows are stacked with each other's columns left null and folded by one
+    global aggregation, so no join is needed to line them up.
+    """
+    stacked = rows[0]
+    for more in rows[1:]:
+        stacked = stacked.unionByName(more, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
 
 
 def als_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,27 @@ def test_latest_version_pre_aggregates(spark, sf001):
 
     plan = _plan(latest_per_key(table(spark, sf001, "raw_reviews")))
     assert plan.count("max_by") >= 2, "expected a partial and a final max_by around the shuffle"
+
+
+def test_ranking_metrics_read_the_truth_table_once(spark, sf001):
+    plan = _plan(evaluation.ranking_metrics(spark, sf001))
+    assert plan.count("review_history.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [evaluation.rating_metrics, evaluation.ranking_metrics, evaluation.cold_start_filter, mining.basket_size_profile]
+)
+def test_no_pairing_joins(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_one_row_results_are_combined_without_a_join(spark):
+    from reelkit.plans.models import side_by_side
+
+    a = spark.range(5).agg({"id": "max"}).withColumnRenamed("max(id)", "a")
+    b = spark.range(7).agg({"id": "count"}).withColumnRenamed("count(id)", "b")
+    out = side_by_side([a, b])
+    assert out.collect()[0].asDict() == {"a": 4, "b": 7}
+    plan = _plan(out)
+    assert "Join" not in plan and "CartesianProduct" not in plan
