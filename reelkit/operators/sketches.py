@@ -1,6 +1,6 @@
 """Approximate summaries that avoid exact work over the whole review history.
 
-* ``distinct_per_group``: HyperLogLog++ estimates, made exact for small groups.
+* ``distinct_per_group``: HyperLogLog estimates, made exact for small groups.
 * ``quantiles_per_group``: Greenwald-Khanna percentiles with a bounded rank error.
 * ``frequent_pairs``: support of item pairs estimated on a uniform sample of
   baskets whose size follows from a Bernstein bound and the target error.
@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 
 
 def distinct_per_group(
-    df: DataFrame, group: str, value: str, rsd: float = 0.02, exact_below: int = 1000, out: str = "est"
+    df: DataFrame, group: str, value: str, lg_k: int = 12, exact_below: int = 1000, out: str = "est"
 ) -> DataFrame:
     """Estimated distinct non-null ``value`` per non-null ``group``; exact where the estimate is small.
 
-    One partial aggregation gives an HLL++ sketch per group. Groups whose
-    estimate is under ``exact_below`` are recounted exactly from their own rows
-    only (a semi-join keeps large groups out of that shuffle), so small groups
-    come out exact and large ones within a few ``rsd`` of the truth.
-
-    The shuffled volume is one sketch per group per input partition, and the
-    sketch grows fourfold each time ``rsd`` halves: 0.02 gives 4096 registers
-    (about 3.3 KB) with a 1.6% standard error, so a 5% error is three standard
-    errors away.
+    One partial aggregation builds a HyperLogLog sketch per group with
+    2^``lg_k`` buckets (4096 by default: a 1.6% standard error, so a 5% error
+    is three standard errors away). The sketches are compact while a group is
+    small, so a task ships a few bytes for a group it saw a few times rather
+    than a full register array; large groups cost at most one full sketch per
+    task. Groups whose estimate is under ``exact_below`` are recounted exactly
+    from their own rows only (a semi-join keeps large groups out of that
+    shuffle), so small groups come out exact.
     """
     rows = df.where(F.col(group).isNotNull())
-    est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    est = rows.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(group)
     exact = (
         rows.join(small, group, "left_semi")

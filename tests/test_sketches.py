@@ -16,6 +16,16 @@ def test_distinct_per_group_is_exact_for_small_groups(spark):
     assert abs(got["big"] - 20000) <= 0.05 * 20000
 
 
+def test_distinct_estimates_of_many_large_groups_stay_within_bounds(spark):
+    # 60 groups of 2,000 to 61,000 distinct values each, every value repeated once.
+    df = spark.range(60).selectExpr("id as g", "explode(sequence(0, 2000 + id * 1000)) as v")
+    df = df.unionByName(df).selectExpr("cast(g as string) as movie", "cast(v * 7919 + g as int) as reviewer")
+    got = {r[0]: r[1] for r in K.distinct_per_group(df, "movie", "reviewer").collect()}
+    errors = [abs(got[str(g)] - (2001 + g * 1000)) / (2001 + g * 1000) for g in range(60)]
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert max(errors) <= 0.15
+
+
 def test_quantiles_within_rank_error(spark):
     rng = random.Random(3)
     values = [rng.randint(0, 10) for _ in range(3000)]
