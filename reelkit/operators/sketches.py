@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.sources.workspace import run_folder
+
 
 def distinct_per_group(
     df: DataFrame, group: str, value: str, lg_k: int = 12, exact_below: int = 1000, out: str = "est"
@@ -87,15 +89,20 @@ def frequent_pairs(
     n_items = present.select(F.explode(items).alias("_item")).agg(F.count_distinct("_item")).first()[0]
     candidates = max(1, n_items * (n_items - 1) // 2)
     fraction = min(1.0, sample_size(error, confidence, candidates) / n)
-    sample = baskets.where(F.col(items).isNotNull())
+    sample = present.select(items)
     if fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # FP-Growth reads its input twice; store the sample once so both passes see
+    # the same baskets and a lost executor does not rebuild them from the history.
+    stored = run_folder(baskets.sparkSession, "pair-sample")
+    sample.write.parquet(stored)
+    sample = baskets.sparkSession.read.parquet(stored)
     m = sample.count()
     if m == 0:
         return baskets.sparkSession.createDataFrame([], "item_a string, item_b string, est_support double")
     fp = FPGrowth(itemsCol=items, minSupport=max(threshold - error, 1.0 / m), minConfidence=1.0)
     fp = fp.setNumPartitions(baskets.sparkSession.sparkContext.defaultParallelism)
-    pairs = fp.fit(sample.select(items)).freqItemsets.where(F.size("items") == 2)
+    pairs = fp.fit(sample).freqItemsets.where(F.size("items") == 2)
     ordered = F.array_sort("items")
     return pairs.select(
         ordered[0].alias("item_a"), ordered[1].alias("item_b"), (F.col("freq") / F.lit(float(m))).alias("est_support")
