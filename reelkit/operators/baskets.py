@@ -26,11 +26,11 @@ def list_baskets(df: DataFrame, key: str, item: str, out: str = "items") -> Data
 def set_baskets(df: DataFrame, key: str, item: str, out: str = "movies") -> DataFrame:
     """One row per key with its distinct non-null items in ascending (code-point) order.
 
-    Pairs are made distinct first, so the shuffle carries each (key, item) once
-    and a key's array is built from already de-duplicated rows.
+    A single shuffle by key: each task first folds its rows into one item set
+    per key, so repeats never cross the network, and a key's final set holds
+    at most one entry per distinct item however many rows the key has.
     """
-    pairs = df.select(key, item).dropDuplicates([key, item])
-    return pairs.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias(out))
+    return df.groupBy(key).agg(F.array_sort(F.collect_set(item)).alias(out))
 
 
 def count_keys(df: DataFrame, key: str, out: str = "n_reviewers") -> DataFrame:
