@@ -31,14 +31,26 @@ def read_review_lines(spark: SparkSession, paths: str | list[str], schema: str |
 
 
 def read_review_arrays(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
-    """Reviews stored as one JSON array per file, one row per element."""
-    heads = (
-        spark.read.text(_paths(paths), wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.ltrim(F.substring("value", 1, 64)).alias("head"))
-        .where(~F.col("head").startswith("["))
-        .limit(1)
-        .collect()
+    """Reviews stored as one JSON array per file, one row per element.
+
+    Spark's multi-line JSON reader would silently keep only the first record of
+    a JSON Lines file, so every file's first non-blank line is checked to open
+    an array first. The check reads the files line by line in splits and keeps
+    64 characters of each file's first line, so a pretty-printed array is never
+    held whole in one row.
+    """
+    lines = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.ltrim(F.substring("value", 1, 64)).alias("head"),
     )
+    first = (
+        lines.where((F.col("_block") == 0) & (F.length(F.trim("head")) > 0))
+        .groupBy("path")
+        .agg(F.min_by("head", "_seq").alias("head"))
+    )
+    heads = first.where(~F.col("head").startswith("[")).select("path").orderBy("path").limit(1).collect()
     if heads:
         raise ValueError(f"{heads[0]['path']} is not a JSON array; read it with read_review_lines")
     reader = spark.read.option("multiLine", True)
