@@ -72,3 +72,13 @@ def test_one_row_results_are_combined_without_a_join(spark):
     assert out.collect()[0].asDict() == {"a": 4, "b": 7}
     plan = _plan(out)
     assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_set_baskets_shuffle_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(mining.set_baskets(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_collect_set" in plan
