@@ -44,7 +44,10 @@ def association_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Per reviewer: their basket and the movies the rules suggest that they have not reviewed."""
-    baskets = movie_baskets(table(spark, folder, "review_history")).persist()
+    # The baskets feed both the mining and the matching; store them once.
+    stored = run_folder(spark, "rule-predictions")
+    movie_baskets(table(spark, folder, "review_history")).write.parquet(f"{stored}/baskets")
+    baskets = spark.read.parquet(f"{stored}/baskets")
     mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE)
     return P.predict(baskets, mined.rules, "reviewer", "movies")
 
