@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm import decontamination, mixing, quality_rules, sharding, simhash
+from reelkit.llm import decontamination, language_id, mixing, quality_rules, sharding, simhash, url_filter
 from reelkit.sources.tables import table
 
 
@@ -39,3 +39,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    judged = url_filter.judge(table(spark, folder, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fixed quarter of them is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    network = language_id.fit(docs.where(part != 2))
+    found = language_id.identify(docs.drop("lang"), network)
+    return found.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
