@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm import decontamination, language_id, mixing, quality_rules, sharding, simhash, url_filter
+from reelkit.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    sharding,
+    simhash,
+    url_filter,
+)
 from reelkit.sources.tables import table
 
 
@@ -54,3 +65,20 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit(docs.where(part != 2))
     found = language_id.identify(docs.drop("lang"), network)
     return found.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in passages of 200 bytes or more found elsewhere too."""
+    return repeated_text.summarize(table(spark, folder, "documents"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality, by text, by metadata and by both."""
+    docs = table(spark, folder, "documents")
+    fitted = quality_classifier.fit(docs, table(spark, folder, "labels"))
+    return quality_classifier.score(docs, fitted).select("doc_id", "text_score", "meta_score", "score", "kept")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document; documents without one have an empty list."""
+    return license_scan.scan(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses")
