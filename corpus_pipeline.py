@@ -12,7 +12,7 @@ from reelkit.sources.workspace import run_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = table(spark, sf_dir, "labels").where("quality = 1")
-    return quality_rules.judge(docs, trusted).where("kept").select(*docs.columns)
+    return quality_rules.keep(docs, trusted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

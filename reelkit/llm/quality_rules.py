@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.sources.workspace import checkpoint_root
+
 #: ASCII white space separates words; every other character belongs to one.
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -133,6 +135,8 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t"))
     filled = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").fillna(0)
+    checkpoint_root(docs.sparkSession)
+    filled = filled.checkpoint()  # read twice below
     totals = filled.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
     if not totals["t"]:
         return [0.0] * BUCKETS
@@ -155,3 +159,10 @@ def apply(docs: DataFrame, weights: list[float], threshold: float = THRESHOLD) -
 def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Fit the two multinomials on ``docs`` and judge every document of it."""
     return apply(docs, fit_weights(docs, trusted_ids), threshold)
+
+
+def keep(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that pass, with its columns."""
+    # A filter on the verdict would be moved below its parts and compute them many times over.
+    once = F.explode(F.array_repeat(F.lit(0), F.col("kept").cast("int")))
+    return judge(docs, trusted_ids, threshold).select("*", once.alias("_once")).select(*docs.columns)
