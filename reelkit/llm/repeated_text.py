@@ -6,9 +6,9 @@ never cross documents, and all are judged on the input.
 1. *Stretches*: each string of ``length`` bytes is filed under the smallest hash among its 64-byte
    grams. Neighbouring strings share it for a while, which cuts a text into stretches of at most
    ``length`` - 63 strings. Equal strings always lie in stretches with the same hash.
-2. *Counting*: hashes seen once have no repeats. Where all stretches of a hash are equal, all repeat.
-3. *Run-length index*: the other stretches, where copies begin and end, are gathered by hash. Their
-   Burrows-Wheeler transform is cut into runs of equal letters. Only at the ends of runs is the match
+2. *Counting*: hashes seen once have no repeats, and stretches with an equal one repeat as a whole.
+3. *Run-length index*: where the stretches of a hash differ, as they do where copies begin and end, one
+   of each content is gathered by hash. Their Burrows-Wheeler transform is cut into runs of equal letters. Only at the ends of runs is the match
    with the neighbouring suffix measured; every other matching statistic follows by streaming through
    the text, one less at each step. Strings whose statistic reaches ``length`` repeat.
 
@@ -173,13 +173,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, index_rows: int = IND
     columns = "key long, size int, place long, shared long, content long"
     filed = texts.where(F.col("size") >= length).mapInArrow(_file(length), columns)
     seen = filed.groupBy("shared").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-    again = filed.select("key", "size", "place", "shared").join(seen.where("n > 1").drop("n"), "shared")
-    places = again.distinct().checkpoint()  # equal texts have equal places
+    places = filed.join(seen.where("n > 1").drop("n"), "shared").distinct().checkpoint()  # equal texts have equal places
+    mixed = places.where("mixed")
+    contents = mixed.groupBy("shared", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size", "place")).alias("first")
+    )
+    equal = mixed.join(contents.where("n > 1").select("shared", "content"), ["shared", "content"])
     begin, count = F.floor(F.col("place") / 1024).alias("a"), F.col("place") % 1024
-    whole = places.where("not mixed").select("key", "size", begin, (begin + count - 1 + length).alias("b"))
+    whole = places.where("not mixed").unionByName(equal)
+    whole = whole.select("key", "size", begin, (begin + count - 1 + length).alias("b"))
 
-    unsure = places.where("mixed")
-    wanted = unsure.groupBy("key", "size").agg(F.collect_list(F.struct("place", "shared")).alias("wanted"))
+    wanted = contents.select("first.*", "shared").groupBy("key", "size").agg(F.collect_list(F.struct("place", "shared")).alias("wanted"))
     cut = texts.join(wanted, ["key", "size"]).select("key", "size", "text", F.explode("wanted").alias("w"))
     begin = F.floor(F.col("w.place") / 1024)
     part = F.substring("text", (begin + 1).cast("int"), (F.col("w.place") % 1024 + length - 1).cast("int"))
