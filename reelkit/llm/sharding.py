@@ -117,7 +117,7 @@ def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     large = sums.where(F.col("size") >= least).collect()  # at most ITEMS groups
     cut = {r["_group"]: -(-r["size"] // least) for r in large if r["size"] * shards > total}  # at most ``shards``
 
-    parts = F.coalesce(F.get(F.create_map(*[F.lit(x) for kv in cut.items() for x in kv]), F.col("_group")), F.lit(1)) if cut else F.lit(1)
+    parts = F.coalesce(F.create_map(*[F.lit(x) for kv in cut.items() for x in kv])[F.col("_group")], F.lit(1)) if cut else F.lit(1)
     piece = F.pmod(F.xxhash64("doc_id", F.lit(5)), parts).cast("int")
     marked = docs.withColumns({"size": size, "_group": group}).withColumn("_piece", piece)
 

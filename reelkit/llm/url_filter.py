@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.sources.workspace import checkpoint_root
+
 #: (verdict, host and path prefix); a host stands for itself and its subdomains, the longest rule wins.
 RULES = [
     ("allow", "org/"),
@@ -76,6 +78,7 @@ def with_features(pages: DataFrame) -> DataFrame:
 
 def judge(pages: DataFrame, rules=None, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Add host, path, rule (null if none fits) and verdict (allow or block) to every page."""
+    checkpoint_root(pages.sparkSession)
     rules = rules or RULES
     blocked = [r for v, r in rules if v == "block"]
     marked = with_parts(pages).withColumn("rule", rule_for(rules))
