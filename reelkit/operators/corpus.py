@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from reelkit.functions import text as T
 
-# Stop lists are embedded in the plan as a literal; past this size they are
-# matched with a join on exploded tokens instead.
-MAX_INLINE_STOP_WORDS = 50_000
-
-
-def stop_word_list(stop_words: DataFrame, word: str = "word") -> list[str] | None:
-    """The distinct stop words if there are at most MAX_INLINE_STOP_WORDS of them, else None."""
+def stop_word_list(stop_words: DataFrame, word: str = "word") -> list[str]:
+    """The distinct stop words of a fixed word table, to be inlined into the plan."""
     distinct = stop_words.select(word).where(F.col(word).isNotNull()).distinct()
-    head = distinct.limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(head) > MAX_INLINE_STOP_WORDS:
-        return None
-    return sorted(r[word] for r in head)
+    return sorted(r[word] for r in distinct.collect())
 
 
 def with_clean_content(parsed: DataFrame) -> DataFrame:
@@ -31,33 +23,14 @@ def with_tokens(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("tokens", T.tokenize(T.clean_content("content")))
 
 
-def _remove_by_join(df: DataFrame, tokens: str, stop_words: DataFrame, keys: list[str]) -> DataFrame:
-    """Stop-word removal for lists too large to inline: explode, anti-join, regroup in order."""
-    words = stop_words.select(F.col("word").alias("_tok")).distinct()
-    exploded = df.select(*keys, F.posexplode(tokens).alias("_pos", "_tok"))
-    kept = exploded.join(words, "_tok", "left_anti")
-    regrouped = kept.groupBy(*keys).agg(
-        # A set of (position, token): copies of one line give their tokens once.
-        F.transform(F.array_sort(F.collect_set(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
-    )
-    return (
-        df.join(regrouped, keys, "left")
-        .withColumn(tokens, F.coalesce("_kept", F.array().cast("array<string>")))
-        .drop("_kept")
-    )
-
-
-def remove_stop_words(df: DataFrame, stop_words: DataFrame, tokens: str = "tokens", keys: list[str] | None = None) -> DataFrame:
+def remove_stop_words(df: DataFrame, stop_words: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Drop stop words (any language, case-sensitive) from the ``tokens`` column."""
-    words = stop_word_list(stop_words)
-    if words is not None:
-        return df.withColumn(tokens, T.remove_stop_words(tokens, words))
-    return _remove_by_join(df, tokens, stop_words, keys or ["file", "line_no"])
+    return df.withColumn(tokens, T.remove_stop_words(tokens, stop_word_list(stop_words)))
 
 
-def with_processed(parsed: DataFrame, stop_words: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def with_processed(parsed: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add ``processed``: tokens, stop words removed, one final 's' stripped, single spaces."""
-    tokenized = remove_stop_words(with_tokens(parsed), stop_words, "tokens", keys)
+    tokenized = remove_stop_words(with_tokens(parsed), stop_words)
     return tokenized.withColumn(
         "processed", F.array_join(F.transform("tokens", T.strip_token_suffix), " ")
     ).drop("tokens")

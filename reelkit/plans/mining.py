@@ -49,7 +49,8 @@ def rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
     movie_baskets(table(spark, folder, "review_history")).write.parquet(f"{stored}/baskets")
     baskets = spark.read.parquet(f"{stored}/baskets")
     mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE)
-    return P.predict(baskets, mined.rules, "reviewer", "movies")
+    P.predict(baskets, mined.rules, "reviewer", "movies").write.parquet(f"{stored}/predictions")
+    return spark.read.parquet(f"{stored}/predictions")
 
 
 def top_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,13 @@ def top_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return P.top_itemsets(itemsets, TOP_ITEMSETS)
 
 
+def top_pair_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent sets of two or more movies, which single titles would crowd out."""
+    baskets = movie_baskets(table(spark, folder, "review_history"), complete_rows_only=True)
+    itemsets = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE).itemsets
+    return P.top_itemsets(itemsets, TOP_ITEMSETS, min_size=2)
+
+
 def mine_and_write(
     baskets: DataFrame, key: str, items: str, min_support: float, min_confidence: float, out: str
 ) -> dict[str, str]:
@@ -95,11 +103,20 @@ def mine_review_id_baskets(spark: SparkSession, folder: str) -> DataFrame:
     Rules (confidence 0.6) and suggestions are written beside the itemsets;
     returns the itemsets.
     """
+    return spark.read.parquet(_mine_review_ids(spark, folder)["itemsets"])
+
+
+def rule_suggestions_review_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: their review ids and those that the script job's rules suggest."""
+    return spark.read.parquet(_mine_review_ids(spark, folder)["predictions"])
+
+
+def _mine_review_ids(spark: SparkSession, folder: str) -> dict[str, str]:
     baskets = review_id_baskets(table(spark, folder, "raw_reviews")).persist()
     out = run_folder(spark, "review-id-baskets")
     paths = mine_and_write(baskets, "reviewer", "items", REVIEW_ID_SUPPORT, REVIEW_ID_CONFIDENCE, out)
     baskets.unpersist()
-    return spark.read.parquet(paths["itemsets"])
+    return paths
 
 
 def basket_size_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,18 @@ def train_evaluate(pairs: DataFrame, work: str, k: int = METRIC_K) -> DataFrame:
     return side_by_side([rating, ranking, tested]).select(*EVALUATION_COLUMNS)
 
 
+def unseen_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking metrics at 100 when every movie that a reviewer did not train on competes for the list."""
+    work = run_folder(spark, "als-unseen")
+    pairs = RT.average_pairs(table(spark, folder, "review_history"), count_col=None)
+    RT.split(pairs, ["reviewer", "movie"], TRAIN_RATIO, SPLIT_SEED).write.parquet(f"{work}/split")
+    split = spark.read.parquet(f"{work}/split")
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    fitted = A.fit(train, A.item_index(train, "movie", "movie_idx", f"{work}/index"))
+    ranked = A.recommend(fitted, train.select("reviewer", "movie"), METRIC_K)
+    return M.ranking_metrics(M.per_user_ranking(ranked, test, METRIC_K), METRIC_K)
+
+
 def side_by_side(rows: list[DataFrame]) -> DataFrame:
     """Put single-row results (global aggregates with distinct columns) into one row.
 

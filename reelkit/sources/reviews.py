@@ -36,17 +36,17 @@ def read_review_arrays(spark: SparkSession, paths: str | list[str], schema: str
     Spark's multi-line JSON reader would silently keep only the first record of
     a JSON Lines file, so every file's first non-blank line is checked to open
     an array first. The check reads the files line by line in splits and keeps
-    64 characters of each file's first line, so a pretty-printed array is never
-    held whole in one row.
+    the first character that is not white space, so a pretty-printed array is
+    never held whole in one row.
     """
     lines = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.ltrim(F.substring("value", 1, 64)).alias("head"),
+        F.regexp_extract("value", r"^[\s\uFEFF]*(\S)", 1).alias("head"),
     )
     first = (
-        lines.where((F.col("_block") == 0) & (F.length(F.trim("head")) > 0))
+        lines.where((F.col("_block") == 0) & (F.col("head") != ""))
         .groupBy("path")
         .agg(F.min_by("head", "_seq").alias("head"))
     )
@@ -60,9 +60,14 @@ def read_review_arrays(spark: SparkSession, paths: str | list[str], schema: str
 
 
 def read_review_parts(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
-    """JSON Lines reviews from several files at once, with ``file`` = the base name each row came from."""
+    """JSON Lines reviews from several crawl files at once, with ``file`` = the name of the one a row came from.
+
+    A crawl file that Spark wrote is a folder of part files, such as ``part-01.json`` or
+    ``source_file=part-01.json``; its rows carry the crawl file's name, not the part's.
+    """
     df = read_review_lines(spark, paths, schema)
-    return df.select(F.col("_metadata.file_name").alias("file"), *df.columns)
+    name = F.regexp_extract("_metadata.file_path", r"([^/=]+?)(/part-[^/]*-[^/]*-[^/]*)?$", 1)
+    return df.select(name.alias("file"), *df.columns)
 
 
 def read_typed_reviews(spark: SparkSession, paths: str | list[str], schema: str = TYPED_REVIEW_SCHEMA) -> DataFrame:

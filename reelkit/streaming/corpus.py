@@ -20,8 +20,6 @@ def corpus_stream(
     read once from the static table and inlined into the plan.
     """
     words = C.stop_word_list(stop_words)
-    if words is None:
-        raise ValueError("stop list too large to inline into a streaming plan")
     parsed = parse_lines(lines)
     processed = parsed.select(
         "file",

@@ -77,7 +77,7 @@ def test_preprocess_order_of_steps(spark):
     assert got == ["The film clas", "café BUS a_b 42", "it cat cat", "", "last row"]
 
 
-def test_large_stop_lists_take_the_join_path_with_equal_results(spark, monkeypatch):
+def test_labelled_corpus_drops_stop_words_of_every_language(spark):
     from reelkit.operators import corpus
 
     # Invented mail lines; line 2 of a.tsv appears twice, as a copied row.
@@ -96,7 +96,4 @@ def test_large_stop_lists_take_the_join_path_with_equal_results(spark, monkeypat
 
     parsed = parse_lines(lines)
     inline = sorted(tuple(r) for r in corpus.labelled_corpus(parsed, stop).collect())
-    monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)
-    joined = sorted(tuple(r) for r in corpus.labelled_corpus(parsed, stop).collect())
-    assert joined == inline
     assert [r[-1] for r in inline] == ["The cat dog run", "The cat dog run", "", ""]
