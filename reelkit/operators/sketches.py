@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,42 +67,40 @@ def sample_size(error: float, confidence: float, candidates: int = 1_000_000) ->
 
 
 def frequent_pairs(
-    baskets: DataFrame,
-    items: str,
+    rows: DataFrame,
+    key: str,
+    item: str,
     threshold: float = 0.01,
     error: float = 0.001,
     confidence: float = 0.99,
     seed: int = 42,
 ) -> DataFrame:
-    """Item pairs whose estimated basket support is at least ``threshold - error``.
+    """Pairs of ``item`` held by at least about ``threshold`` of all keys, with their estimated share.
 
-    Supports are counted by FP-Growth on a Bernoulli sample of baskets, sized so
-    that with probability ``confidence`` every pair's estimate is within
-    ``error`` (a union bound over all pairs of the distinct items); when the
-    table holds fewer baskets than that, all of them are used.
+    Keys are sampled by a hash before anything is shuffled. The sample is sized so that with
+    probability ``confidence`` every pair's estimate is within ``error`` (a union bound over all pairs
+    of items); a table with fewer keys than that is used whole. Only items that are frequent themselves
+    are paired: there are at most (mean basket size / threshold) of them, so one key's pairs are bounded
+    however many rows it has. Pairs estimated at ``threshold - error`` or more are returned.
     """
-    present = baskets.where(F.col(items).isNotNull())
-    n = present.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "item_a string, item_b string, est_support double")
-    n_items = present.select(F.explode(items).alias("_item")).agg(F.count_distinct("_item")).first()[0]
-    candidates = max(1, n_items * (n_items - 1) // 2)
-    fraction = min(1.0, sample_size(error, confidence, candidates) / n)
-    sample = present.select(items)
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
-    # FP-Growth reads its input twice; store the sample once so both passes see
-    # the same baskets and a lost executor does not rebuild them from the history.
-    stored = run_folder(baskets.sparkSession, "pair-sample")
-    sample.write.parquet(stored)
-    sample = baskets.sparkSession.read.parquet(stored)
-    m = sample.count()
-    if m == 0:
-        return baskets.sparkSession.createDataFrame([], "item_a string, item_b string, est_support double")
-    fp = FPGrowth(itemsCol=items, minSupport=max(threshold - error, 1.0 / m), minConfidence=1.0)
-    fp = fp.setNumPartitions(baskets.sparkSession.sparkContext.defaultParallelism)
-    pairs = fp.fit(sample).freqItemsets.where(F.size("items") == 2)
-    ordered = F.array_sort("items")
-    return pairs.select(
-        ordered[0].alias("item_a"), ordered[1].alias("item_b"), (F.col("freq") / F.lit(float(m))).alias("est_support")
+    least = threshold - error
+    held = rows.where(F.col(key).isNotNull()).select(key, item)
+    n_keys, n_items = held.agg(F.approx_count_distinct(key, 0.02), F.approx_count_distinct(item, 0.02)).first()
+    # both counts may be off by a few percent: ask for more rather than less
+    wanted = 1.1 * sample_size(error, confidence, max(1, round(0.6 * n_items * n_items)))
+    if wanted < n_keys:
+        held = held.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) < round(1_000_000 * wanted / n_keys))
+    stored = run_folder(rows.sparkSession, "pair-sample")
+    held.distinct().write.parquet(stored)
+    sample = rows.sparkSession.read.parquet(stored)
+    m = sample.select(key).distinct().count()
+    common = sample.where(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least * m)
+    baskets = sample.join(common.select(item), item).groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    later = lambda a, i: F.transform(
+        F.slice("_items", i + 2, F.size("_items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))
+    )
+    pairs = baskets.select(F.inline(F.flatten(F.transform("_items", later))))
+    return (
+        pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least * m)
+        .select("item_a", "item_b", (F.col("_n") / float(max(m, 1))).alias("est_support"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkit.operators import baskets as B
 from reelkit.operators import sketches as S
 from reelkit.sources.tables import table
 
@@ -23,6 +22,5 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Movie pairs sharing at least about 1% of reviewers' baskets, with estimated support."""
-    baskets = B.set_baskets(table(spark, folder, "review_history"), "reviewer", "movie", "movies")
-    pairs = S.frequent_pairs(baskets, "movies", threshold=0.01, error=0.001)
+    pairs = S.frequent_pairs(table(spark, folder, "review_history"), "reviewer", "movie", threshold=0.01, error=0.001)
     return pairs.withColumnRenamed("item_a", "movie_a").withColumnRenamed("item_b", "movie_b")

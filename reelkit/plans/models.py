@@ -42,7 +42,7 @@ def _fit_history(spark: SparkSession, folder: str) -> tuple[A.FittedModel, DataF
     pairs = spark.read.parquet(f"{work}/pairs")
     item_map = A.item_index(pairs, "movie", "movie_idx", f"{work}/index")
     fitted = A.fit(pairs, item_map)
-    fitted.model.write().overwrite().save(f"{work}/model")
+    A.save(fitted, f"{work}/saved")
     return fitted, history, work
 
 
@@ -65,6 +65,92 @@ def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return A.recommend(fitted, history.select("reviewer", "movie"), RECOMMEND_K)
 
 
+def rank_candidates(spark: SparkSession, saved: str, history: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Ten best candidate movies per reviewer by a saved model, without those already reviewed."""
+    pairs = candidates.select("reviewer", "movie").distinct()
+    unseen = pairs.join(history.select("reviewer", "movie"), ["reviewer", "movie"], "left_anti")
+    ranked = M.top_k(A.score(A.load(spark, saved), unseen), RECOMMEND_K)
+    return ranked.select("reviewer", "rank", "movie", F.col("prediction").cast("float").alias("score"))
+
+
+def rank_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save a model, then rank the candidate pairs from the saved files alone."""
+    _, history, work = _fit_history(spark, folder)
+    return rank_candidates(spark, f"{work}/saved", history, table(spark, folder, "candidate_scores"))
+
+
+def raw_reviews_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """From the crawl to ten unseen movies per reviewer; the model and the suggestions are stored.
+
+    Reviews with a malformed rating are set aside and not learned from, but their movies count as seen.
+    """
+    work = run_folder(spark, "raw-to-recommendations")
+    raw = table(spark, folder, "raw_reviews")
+    R.quarantine(raw).write.parquet(f"{work}/quarantine")
+    RT.average_pairs(R.normalize_valid(raw), count_col=None).write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    fitted = A.fit(pairs, A.item_index(pairs, "movie", "movie_idx", f"{work}/index"))
+    A.save(fitted, f"{work}/saved")
+    seen = R.normalize(raw).select("reviewer", "movie")
+    A.recommend(fitted, seen, RECOMMEND_K).write.parquet(f"{work}/recommendations")
+    return spark.read.parquet(f"{work}/recommendations")
+
+
+def _stored_split(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Train pairs, and the test pairs whose reviewer and movie both occur in train."""
+    pairs = RT.average_pairs(table(spark, folder, "review_history"), count_col=None)
+    train, test = RT.split_frames(pairs, ["reviewer", "movie"], TRAIN_RATIO, SPLIT_SEED)
+    train.write.parquet(f"{work}/train")
+    train = spark.read.parquet(f"{work}/train")
+    RT.warm_only(test, train).write.parquet(f"{work}/test")
+    return train, spark.read.parquet(f"{work}/test")
+
+
+def compare_with_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the factor model beside that of the overall, reviewer and movie means."""
+    work = run_folder(spark, "als-baselines")
+    train, test = _stored_split(spark, folder, work)
+    fitted = A.fit(train, A.item_index(train, "movie", "movie_idx", f"{work}/index"))
+    overall = train.agg(F.avg("rating")).first()[0]
+    by_reviewer = train.groupBy("reviewer").agg(F.avg("rating").alias("reviewer_mean"))
+    by_movie = train.groupBy("movie").agg(F.avg("rating").alias("movie_mean"))
+    judged = (
+        A.score(fitted, test).withColumnRenamed("prediction", "factor_model")
+        .join(by_reviewer, "reviewer").join(by_movie, "movie")
+        .withColumn("global_mean", F.lit(overall))
+    )
+    errors = []
+    for name in ("global_mean", "reviewer_mean", "movie_mean", "factor_model"):
+        gap = F.col(name) - F.col("rating")
+        errors.append(F.struct(
+            F.lit(name).alias("model"), F.sqrt(F.avg(gap * gap)).alias("rmse"), F.avg(F.abs(gap)).alias("mae"),
+            F.count(F.lit(1)).alias("scored_rows"),
+        ))
+    return judged.agg(F.array(*errors).alias("rows")).select(F.inline("rows"))
+
+
+def als_rank_sweep(
+    spark: SparkSession,
+    folder: str,
+    ranks: tuple[int, ...] = (10, 50, 100),
+    reg_params: tuple[float, ...] = (0.05, 0.5, 2.0),
+) -> DataFrame:
+    """Held-out error for each rank and regularisation on one split, with the best setting marked."""
+    work = run_folder(spark, "als-sweep")
+    train, test = _stored_split(spark, folder, work)
+    item_map = A.item_index(train, "movie", "movie_idx", f"{work}/index")
+    rows = []
+    for rank in ranks:
+        for reg in reg_params:
+            scored = A.score(A.fit(train, item_map, rank=rank, reg_param=reg), test)
+            error = M.rating_metrics(scored).first()
+            rows.append((rank, reg, error["rmse"], error["n_pairs"]))
+    best = min((r for r in rows if r[2] is not None), key=lambda r: (r[2], r[0], -r[1]), default=None)
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows], "rank int, reg_param double, rmse double, scored_rows long, best boolean"
+    )
+
+
 def train_evaluate(pairs: DataFrame, work: str, k: int = METRIC_K) -> DataFrame:
     """Split rating pairs, fit on train, score warm test pairs, report eight metrics and counts."""
     spark = pairs.sparkSession

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions import text as T
 from reelkit.operators import corpus as C
+from reelkit.operators import spam
 from reelkit.sources.mail import parse_lines
 from reelkit.sources.tables import table
 from reelkit.sources.workspace import run_folder
@@ -85,3 +86,17 @@ def prepare_spam_corpus(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "spam-corpus")
     corpus.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def corpus_term_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each term occurs in each mail, weighted by how rare it is among all mails."""
+    return C.term_weights(preprocess_corpus(spark, folder), ["file", "line_no"])
+
+
+def train_spam_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a spam filter on about 75% of the mails and report how well it does on the rest."""
+    work = run_folder(spark, "spam-filter")
+    spam.mark_sides(preprocess_corpus(spark, folder)).write.parquet(f"{work}/mails")
+    mails = spark.read.parquet(f"{work}/mails")
+    spam.fit(mails.where("side = 'train'")).write().save(f"{work}/filter")
+    return spam.evaluate(spam.load(f"{work}/filter"), mails)

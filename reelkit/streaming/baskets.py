@@ -36,7 +36,7 @@ def refresh_baskets(
 ) -> None:
     """Record the batch's pairs and rebuild the baskets of the buckets it touched."""
     pairs = (
-        batch.select(key, item).where(F.col(item).isNotNull() & F.col(key).isNotNull()).distinct()
+        batch.select(key, item).where(F.col(key).isNotNull()).distinct()
         .withColumn("bucket", _bucket(key, buckets))
     ).persist()
     (pairs.withColumn("batch_id", F.lit(batch_id))
@@ -61,31 +61,31 @@ def basket_stream(
     key: str = "reviewer",
     item: str = "movie",
     buckets: int = DEFAULT_BUCKETS,
-    itemsets_path: str | None = None,
-    min_support: float = 0.001,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-reviewer movie sets (and optionally frequent itemsets) current as reviews stream in.
-
-    With ``itemsets_path``, each batch also re-mines the whole basket table and
-    rewrites the itemset table, since adding one basket can change N and with it
-    every threshold.
-    """
+    """Keep per-reviewer movie sets current as reviews stream in."""
     spark = reviews.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refresh_baskets(spark, batch, batch_id, pairs_path, baskets_path, key, item, buckets)
-        if itemsets_path:
-            baskets = spark.read.parquet(baskets_path).select(key, "movies")
-            if baskets.limit(1).count():
-                mined = P.mine(baskets, "movies", min_support)
-                mined.itemsets.write.mode("overwrite").parquet(itemsets_path)
 
     writer = reviews.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def refresh_itemsets(
+    spark: SparkSession, baskets_path: str, out: str, key: str = "reviewer", min_support: float = 0.001
+) -> DataFrame:
+    """Mine the current basket table, write its frequent itemsets to the new folder ``out`` and return them.
+
+    One new basket changes their number and with it every threshold, so a refresh mines all baskets.
+    Call it as often as fresh itemsets are needed, not for every micro-batch.
+    """
+    P.mine(read_baskets(spark, baskets_path, key), "movies", min_support).itemsets.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def read_baskets(spark: SparkSession, baskets_path: str, key: str = "reviewer") -> DataFrame:
     """The current basket table: key and movies."""
     return spark.read.parquet(baskets_path).select(key, "movies")

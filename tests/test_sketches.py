@@ -42,8 +42,8 @@ def test_quantiles_within_rank_error(spark):
 def test_frequent_pairs_exact_when_all_baskets_fit(spark):
     rng = random.Random(5)
     baskets = [sorted(set(rng.sample("abcdefghij", rng.randint(1, 4)))) for _ in range(400)]
-    df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "reviewer int, movies array<string>")
-    got = {(r[0], r[1]): r[2] for r in K.frequent_pairs(df, "movies", threshold=0.05, error=0.001).collect()}
+    df = spark.createDataFrame([(i, m) for i, b in enumerate(baskets) for m in b + b[:1]], "reviewer int, movie string")
+    got = {(r[0], r[1]): r[2] for r in K.frequent_pairs(df, "reviewer", "movie", threshold=0.05, error=0.001).collect()}
     counts = {}
     for b in baskets:
         for p in itertools.combinations(b, 2):
@@ -53,5 +53,17 @@ def test_frequent_pairs_exact_when_all_baskets_fit(spark):
     assert all(abs(got[p] - expected[p]) < 1e-12 for p in got)
 
 
+def test_frequent_pairs_of_a_real_sample_stay_within_the_error(spark):
+    # Of 20,000 reviewers every second holds A and B, every fifth A and C, and one in a hundred B and D.
+    df = spark.range(20_000).selectExpr(
+        "id as reviewer", "explode(filter(array('A', if(id % 2 = 0, 'B', null), if(id % 5 = 0, 'C', null), "
+        "if(id % 100 = 0, 'D', null)), m -> m is not null)) as movie",
+    )
+    assert K.sample_size(0.05, 0.99, 16) * 1.1 < 10_000
+    got = {(r[0], r[1]): r[2] for r in K.frequent_pairs(df, "reviewer", "movie", threshold=0.15, error=0.05).collect()}
+    assert got.keys() == {("A", "B"), ("A", "C"), ("B", "C")} or got.keys() == {("A", "B"), ("A", "C")}
+    assert abs(got["A", "B"] - 0.5) <= 0.05 and abs(got["A", "C"] - 0.2) <= 0.05
+
+
 def test_sample_size_grows_as_error_shrinks():
     assert K.sample_size(0.001, 0.99) > K.sample_size(0.002, 0.99) > 0

@@ -63,7 +63,9 @@ def test_basket_stream_ignores_redelivered_rows(spark, scratch):
     _deliver(df, f"{src}/3")
     run()
     got = {r["reviewer"]: r["movies"] for r in SB.read_baskets(spark, f"{scratch}/baskets").collect()}
-    assert got == {1: ["A", "B"], 2: ["A", "C"]}
+    assert got == {1: ["A", "B"], 2: ["A", "C"], 3: []}
+    mined = SB.refresh_itemsets(spark, f"{scratch}/baskets", f"{scratch}/itemsets", min_support=0.5).collect()
+    assert [(r["items"], r["freq"]) for r in mined] == [(["A"], 2)]
 
 
 def test_corpus_stream_matches_batch(spark, scratch):
