@@ -2,7 +2,7 @@
 
 A document is first measured with plain counts (words, symbols, repeated lines, words in
 repeated five-word windows). Documents that pass are judged by how much better a multinomial
-over hashed n-grams (single words, n = 1) of a trusted set explains them than one of the whole corpus:
+over hashed n-grams (single words and pairs) of a trusted set explains them than one of the whole corpus:
 
     score = sum over n-grams of log(p_trusted / p_corpus), divided by the number of n-grams
 
@@ -28,9 +28,10 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+#: Buckets for words, and as many for pairs.
 BUCKETS = 4096
 #: Documents that score below this, in nats per n-gram, are unlike the trusted set.
-THRESHOLD = -0.15
+THRESHOLD = -0.075
 #: The trusted multinomial reads at most this many documents, chosen by a hash of their ids.
 MAX_TRUSTED = 20_000
 
@@ -90,13 +91,21 @@ def _with_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _grams() -> Column:
+    """The buckets of all words and, numbered after these, of all pairs of neighbouring words."""
+    pairs = F.slice("_pairs", F.lit(1), F.greatest(F.size("_pairs") - 1, F.lit(0)))  # the last word has no neighbour
+    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
+    return F.concat(F.transform("_hashes", bucket), F.transform(pairs, lambda h: bucket(h) + BUCKETS))
+
+
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the plain counts and ``base_failed``, and the hash of each word as ``_hashes``."""
+    """Add the plain counts and ``base_failed``, and the bucket of each n-gram as ``_grams``."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
         _with_hashes(docs)
         .withColumn("_windows", _window_hashes(F.col("_hashes"), F.col("_pairs")))
+        .withColumn("_grams", _grams())
         .withColumn("_lines", lines)
         .withColumns({
             "n_words": F.size("_words").cast("long"),
@@ -106,7 +115,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_repeat_words": F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), 0)
             .otherwise(_covered(F.col("_windows"))).cast("long"),
         })
-        .drop("_words", "_pairs", "_windows", "_lines")
+        .drop("_words", "_hashes", "_pairs", "_windows", "_lines")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -114,14 +123,10 @@ def measure(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
-def _bucket(gram: Column) -> Column:
-    return F.pmod(gram, F.lit(BUCKETS)).cast("int")
-
-
 def fit_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """log(p_trusted / p_corpus) of each bucket, with one added to every count.
 
-    ``trusted_ids`` holds a ``doc_id`` column. The result has ``BUCKETS`` numbers, whatever the corpus.
+    ``trusted_ids`` holds a ``doc_id`` column. The result has ``2 * BUCKETS`` numbers, whatever the corpus.
     """
     trusted = (
         trusted_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
@@ -129,30 +134,29 @@ def fit_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
         .withColumn("_trusted", F.lit(1))
     )
     grams = (
-        docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-        .select("_trusted", F.explode(words("text")).alias("gram"))
-        .select("_trusted", _bucket(F.xxhash64("gram")).alias("bucket"))
+        _with_hashes(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left"))
+        .select("_trusted", F.explode(_grams()).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t"))
-    filled = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").fillna(0)
+    filled = docs.sparkSession.range(2 * BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").fillna(0)
     checkpoint_root(docs.sparkSession)
     filled = filled.checkpoint()  # read twice below
     totals = filled.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
     if not totals["t"]:
-        return [0.0] * BUCKETS
-    ratio = F.log((F.col("t") + 1) / (totals["t"] + BUCKETS)) - F.log((F.col("n") + 1) / (totals["n"] + BUCKETS))
+        return [0.0] * 2 * BUCKETS
+    ratio = F.log((F.col("t") + 1) / (totals["t"] + 2 * BUCKETS)) - F.log((F.col("n") + 1) / (totals["n"] + 2 * BUCKETS))
     return [r["w"] for r in filled.select("id", F.round(ratio, 4).alias("w")).orderBy("id").collect()]
 
 
 def apply(docs: DataFrame, weights: list[float], threshold: float = THRESHOLD) -> DataFrame:
     """Add the counts, ``score`` (0 without words), and ``kept`` to every document."""
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
-    total = F.aggregate("_hashes", F.lit(0.0), lambda acc, g: acc + F.get(table, _bucket(g)))
+    total = F.aggregate("_grams", F.lit(0.0), lambda acc, g: acc + F.get(table, g))
     return (
         measure(docs)
-        .withColumn("score", F.coalesce(F.try_divide(total, F.col("n_words")), F.lit(0.0)))
+        .withColumn("score", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("_hashes")
+        .drop("_grams")
     )
 
 
