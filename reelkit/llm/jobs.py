@@ -23,7 +23,7 @@ from reelkit.sources.tables import table
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, likelihood-ratio score and verdict of every document."""
     trusted = table(spark, folder, "labels").where("quality = 1")
-    judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text"), trusted)
+    judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), trusted)
     return judged.select("doc_id", *quality_rules.MEASURES, "score", "kept")
 
 

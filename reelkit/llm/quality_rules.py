@@ -1,18 +1,24 @@
 """Quality rules: repetition and length rules, then an n-gram log-likelihood ratio.
 
 A document is first measured with plain counts (words, symbols, repeated lines, words in
-repeated five-word windows). Documents that pass are judged by how much better a multinomial
-over hashed n-grams (single words and pairs) of a trusted set explains them than one of the whole corpus:
+repeated five-word windows). Documents that pass are judged by how much more often their n-grams
+(single words and pairs) occur in trusted texts than chance would have it:
 
-    score = sum over n-grams of log(p_trusted / p_corpus), divided by the number of n-grams
+    score = sum over n-grams of log((trusted + PRIOR) / (expected + PRIOR)), divided by the number of n-grams
 
-and a fixed threshold on that score decides. Both multinomials count every n-gram of every
-document. Everything is built-in column expressions, so the work stays in the JVM.
+``trusted`` counts an n-gram in trusted texts. ``expected`` is that count if the trusted texts of each
+language and source were drawn from it at random, so it does not matter how many of a group are trusted.
+Equal texts count once, and are trusted if one of them is. Texts are halved by hash, and each half is
+judged by the counts of the other, so no text vouches for its own words. N-grams that the other half
+does not hold add 0.
+
+Every text and every n-gram counts; the weights form a table that grows with the vocabulary.
+Everything is built-in column expressions, so the work stays in the JVM.
 
 Nulls and odd rows: a null text has no words and fails the length rule. Repeated rows are judged
-alike, each on its own. A trusted id that is null or occurs in no document is ignored; with no
-trusted document at all, every score is 0 and only the counts decide. Columns whose names clash
-with the added ones are replaced.
+alike. A trusted id that is null or occurs in no document is ignored; with no trusted document at
+all, every score is 0 and only the counts decide. Columns whose names clash with the added ones are
+replaced.
 """
 
 from __future__ import annotations
@@ -28,12 +34,14 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Buckets for words, and as many for pairs.
-BUCKETS = 4096
+#: Trusted texts are compared with the other texts of the same values in these columns, where present.
+GROUPS = ["lang", "source"]
+#: Added to both counts, so that rare n-grams weigh little.
+PRIOR = 10
 #: Documents that score below this, in nats per n-gram, are unlike the trusted set.
 THRESHOLD = -0.075
-#: The trusted multinomial reads at most this many documents, chosen by a hash of their ids.
-MAX_TRUSTED = 20_000
+#: N-grams with at least this share of all occurrences are looked up without a shuffle.
+COMMON = 1 / (1 << 17)
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -91,21 +99,20 @@ def _with_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _grams() -> Column:
-    """The buckets of all words and, numbered after these, of all pairs of neighbouring words."""
+def _grams(docs: DataFrame) -> DataFrame:
+    """A row with the hash ``_gram`` for each word and each pair of neighbouring words."""
     pairs = F.slice("_pairs", F.lit(1), F.greatest(F.size("_pairs") - 1, F.lit(0)))  # the last word has no neighbour
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    return F.concat(F.transform("_hashes", bucket), F.transform(pairs, lambda h: bucket(h) + BUCKETS))
+    kept = [c for c in docs.columns if c != "text"]
+    return _with_hashes(docs).select(*kept, F.explode(F.concat("_hashes", pairs)).alias("_gram"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the plain counts and ``base_failed``, and the bucket of each n-gram as ``_grams``."""
+    """Add the plain counts and ``base_failed``."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
         _with_hashes(docs)
         .withColumn("_windows", _window_hashes(F.col("_hashes"), F.col("_pairs")))
-        .withColumn("_grams", _grams())
         .withColumn("_lines", lines)
         .withColumns({
             "n_words": F.size("_words").cast("long"),
@@ -123,46 +130,82 @@ def measure(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
-def fit_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
-    """log(p_trusted / p_corpus) of each bucket, with one added to every count.
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _half() -> Column:
+    return F.pmod("_text", F.lit(2))
 
-    ``trusted_ids`` holds a ``doc_id`` column. The result has ``2 * BUCKETS`` numbers, whatever the corpus.
+
+def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(_text, copies, n_grams, trusted, share) of each different text.
+
+    ``share`` is the trusted part of the n-grams in the text's half of its language and source.
     """
-    trusted = (
-        trusted_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
-        .withColumn("_trusted", F.lit(1))
-    )
-    grams = (
-        _with_hashes(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left"))
-        .select("_trusted", F.explode(_grams()).alias("bucket"))
+    trusted = trusted_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("_trusted", F.lit(1))
+    present = [c for c in GROUPS if c in docs.columns]
+    rows = docs.select(
+        "doc_id", _text_key().alias("_text"), F.greatest(2 * F.size(words("text")) - 1, F.lit(0)).alias("n_grams"),
+        (F.to_json(F.struct(*present)) if present else F.lit("")).alias("_group"),
     )
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t"))
-    filled = docs.sparkSession.range(2 * BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").fillna(0)
+    texts = rows.join(trusted, "doc_id", "left").groupBy("_text").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("n_grams").alias("n_grams"), F.min("_group").alias("_group"),
+        F.coalesce(F.max("_trusted"), F.lit(0)).alias("trusted"),
+    ).withColumn("_half", _half())
     checkpoint_root(docs.sparkSession)
-    filled = filled.checkpoint()  # read twice below
-    totals = filled.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
-    if not totals["t"]:
-        return [0.0] * 2 * BUCKETS
-    ratio = F.log((F.col("t") + 1) / (totals["t"] + 2 * BUCKETS)) - F.log((F.col("n") + 1) / (totals["n"] + 2 * BUCKETS))
-    return [r["w"] for r in filled.select("id", F.round(ratio, 4).alias("w")).orderBy("id").collect()]
-
-
-def apply(docs: DataFrame, weights: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """Add the counts, ``score`` (0 without words), and ``kept`` to every document."""
-    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
-    total = F.aggregate("_grams", F.lit(0.0), lambda acc, g: acc + F.get(table, g))
-    return (
-        measure(docs)
-        .withColumn("score", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0)))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("_grams")
+    texts = texts.checkpoint()  # read twice below
+    shares = texts.groupBy("_half", "_group").agg(
+        F.coalesce(F.try_divide(F.sum(F.col("n_grams") * F.col("trusted")), F.sum("n_grams")), F.lit(0.0)).alias("share")
     )
+    return texts.join(shares, ["_half", "_group"]).drop("_half", "_group")
+
+
+def fit_weights(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(_gram, n, w0, w1): occurrences of each n-gram that both halves hold, and its weight for texts of each half.
+
+    Weights are whole ten-thousandths, so that sums of them do not depend on the order.
+    """
+    marked = docs.select(_text_key().alias("_text"), "text").join(texts, "_text").select(
+        "text", _half().alias("_half"), (F.col("trusted") / F.col("copies")).alias("t"), (F.col("share") / F.col("copies")).alias("e")
+    )
+    first = F.col("_half") == 0
+    counts = _grams(marked).groupBy("_gram").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n0"),
+        F.sum(F.when(first, F.col("t")).otherwise(0.0)).alias("t0"), F.sum(F.when(first, F.col("e")).otherwise(0.0)).alias("e0"),
+        F.sum(F.when(first, 0.0).otherwise(F.col("t"))).alias("t1"), F.sum(F.when(first, 0.0).otherwise(F.col("e"))).alias("e1"),
+    )
+    weight = lambda t, e: F.round(10_000 * F.log((F.col(t) + PRIOR) / (F.col(e) + PRIOR))).cast("long")
+    both = counts.where((F.col("n0") > 0) & (F.col("n0") < F.col("n")))
+    return both.select("_gram", "n", weight("t1", "e1").alias("w0"), weight("t0", "e0").alias("w1"))
+
+
+def score_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(_text, score) of each different text with words."""
+    texts = distinct_texts(docs, trusted_ids).checkpoint()
+    weights = fit_weights(docs, texts).checkpoint()
+    total = texts.agg(F.sum(F.col("copies") * F.col("n_grams"))).first()[0] or 0
+    common = F.broadcast(weights.where(F.col("n") >= total * COMMON))  # at most 1 / COMMON rows
+    grams = _grams(docs.select(_text_key().alias("_text"), "text"))
+    rare = grams.join(common, "_gram", "left_anti").join(weights.where(F.col("n") < total * COMMON), "_gram")
+    weight = F.when(_half() == 0, F.col("w0")).otherwise(F.col("w1")).alias("w")
+    found = grams.join(common, "_gram").select("_text", weight).union(rare.select("_text", weight))
+    sums = found.groupBy("_text").agg(F.sum("w").alias("w"))
+    return texts.join(sums, "_text").select("_text", (F.col("w") / 10_000 / F.col("copies") / F.col("n_grams")).alias("score"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Fit the two multinomials on ``docs`` and judge every document of it."""
-    return apply(docs, fit_weights(docs, trusted_ids), threshold)
+    """Add the counts, ``score`` (0 without words), and ``kept`` to every document.
+
+    ``trusted_ids`` holds a ``doc_id`` column.
+    """
+    scores = score_texts(docs, trusted_ids).withColumnRenamed("score", "_score")
+    return (
+        measure(docs).withColumn("_text", _text_key()).join(scores, "_text", "left")
+        .withColumn("score", F.coalesce("_score", F.lit(0.0)))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+        .drop("_text", "_score")
+    )
 
 
 def keep(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -57,6 +57,15 @@ def test_texts_unlike_the_trusted_set_are_dropped(spark):
     assert {r["doc_id"] for r in kept} == {i for i in range(80) if i % 4 != 3}
 
 
+def test_verdicts_do_not_depend_on_how_much_of_a_source_is_trusted(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{s}{w}" for w in _words(rng, 50, 20)), s) for i, s in enumerate("ab" * 150)]
+    rows += [(i, "a text that was copied very often but is trusted in one place only", "a") for i in range(300, 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    trusted = docs.where("source = 'a' and doc_id < 301 or doc_id % 10 = 1")
+    assert quality_rules.judge(docs, trusted).where("not kept").count() == 0
+
+
 @pytest.mark.parametrize("index_rows", [4000, 2])
 def test_repeated_bytes_match_brute_force(spark, index_rows):
     rng = random.Random(3)
