@@ -66,6 +66,21 @@ def test_verdicts_do_not_depend_on_how_much_of_a_source_is_trusted(spark):
     assert quality_rules.judge(docs, trusted).where("not kept").count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    rng = random.Random(9)
+    docs = _texts(spark, [" ".join(w + "%%%" * (i % 4 == 3) for w in _words(rng, 50, 20)) for i in range(80)])
+    trusted = docs.where("doc_id % 4 < 2").select("doc_id").union(spark.range(1000, 4_000_000))
+    kept = quality_rules.judge(docs, trusted).where("kept").collect()
+    assert {r["doc_id"] for r in kept} == {i for i in range(80) if i % 4 != 3}
+
+
+def test_large_vocabularies_keep_texts_apart(spark):
+    rng = random.Random(10)
+    docs = _texts(spark, [" ".join("xy"[i % 2] + w for w in _words(rng, 500, 20_000)) for i in range(1600)])
+    judged = quality_rules.judge(docs, docs.where("doc_id % 4 = 0"))
+    assert judged.where("kept != (doc_id % 2 = 0)").count() == 0
+
+
 @pytest.mark.parametrize("index_rows", [4000, 2])
 def test_repeated_bytes_match_brute_force(spark, index_rows):
     rng = random.Random(3)
