@@ -185,6 +185,23 @@ def test_notices_are_aligned_through_small_changes():
     assert license_scan.align(list("abcxde"), list("zabcyde")) == [(0, 1), (1, 2), (2, 3), (4, 5), (5, 6)]
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("under the terms of the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n Copyright (C) 1989, 1991", "GPL-2.0"),
+    ("Apache License\n Version 2.0, January 2004", "Apache-2.0"),
+    ("the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 9", None),
+])
+def test_versions_and_variants_are_told_apart(text, license):
+    found = license_scan.Notices(license_scan.NOTICES, 0.9).scan(f"some words {text} and more")
+    assert [x[0] for x in found] == ([license] if license else [])
+
+
 def test_rules_decide_before_the_trees(spark):
     urls = ["http://EXAMPLE.org/es/1?a=/b", "https://a.b.org/x#y", "http://org/", "http://notorg.net/", "http://x.com/de/#", "com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
