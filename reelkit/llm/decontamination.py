@@ -118,7 +118,12 @@ class ItemIndex:
             if not len(group):
                 continue
             first, end = int(group[0]), int(group[-1]) + n
-            sums = np.cumsum(self._bits(self._shingles(ids[first:end], min(n, SHINGLE_WORDS))), axis=0)
+            # shingles of no item are told apart by place, so that a run of equal ones cannot outweigh the rest
+            shingles = [
+                s if s in self.lengths else (-1 - i,)
+                for i, s in enumerate(self._shingles(ids[first:end], min(n, SHINGLE_WORDS)), first)
+            ]
+            sums = np.cumsum(self._bits(shingles), axis=0)
             sums = np.concatenate((np.zeros((1, 64), sums.dtype), sums))
             rows = group - first
             prints = np.packbits(sums[np.minimum(rows + width, len(sums) - 1)] - sums[rows] > 0, axis=1)

@@ -177,6 +177,15 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {r["doc_id"] for r in decontamination.clean(docs, benchmark).collect()} == {4, 5}
 
 
+def test_long_items_with_a_replaced_stretch_are_found():
+    rng = random.Random(11)
+    items = [_words(rng, 1000, 5000) for _ in range(10)]
+    index = decontamination.ItemIndex([(i, " ".join(t)) for i, t in enumerate(items)])
+    for stretch in ([f"x{i}" for i in range(95)], ["x"] * 95, ["w1"] * 95):
+        found = [[m[0] for m in index.match(" ".join([*t[:905], *stretch]))] for t in items]
+        assert found == [[i] for i in range(10)]
+
+
 def test_notices_are_aligned_through_small_changes():
     gpl = license_scan.NOTICES["GPL-3.0"]
     prepared = license_scan.Notices(license_scan.NOTICES, 0.9)
