@@ -11,7 +11,7 @@ from reelkit.sources.workspace import run_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    trusted = table(spark, sf_dir, "labels").where("quality = 1")
+    trusted = quality_rules.trusted(table(spark, sf_dir, "labels"))
     return quality_rules.keep(docs, trusted)
 
 

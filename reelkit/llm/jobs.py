@@ -22,7 +22,7 @@ from reelkit.sources.tables import table
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, likelihood-ratio score and verdict of every document."""
-    trusted = table(spark, folder, "labels").where("quality = 1")
+    trusted = quality_rules.trusted(table(spark, folder, "labels"))
     judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), trusted)
     return judged.select("doc_id", *quality_rules.MEASURES, "score", "kept")
 
@@ -73,9 +73,10 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Chance that each document is of good quality, by text, by metadata and by both."""
+    """Chance that each document is good and not toxic, by text, by metadata and by both."""
     docs = table(spark, folder, "documents")
-    fitted = quality_classifier.fit(docs, table(spark, folder, "labels"))
+    labels = table(spark, folder, "labels").withColumn("quality", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")))
+    fitted = quality_classifier.fit(docs, labels)
     return quality_classifier.score(docs, fitted).select("doc_id", "text_score", "meta_score", "score", "kept")
 
 

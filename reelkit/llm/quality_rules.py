@@ -130,6 +130,11 @@ def measure(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
+def trusted(labels: DataFrame) -> DataFrame:
+    """Labels of documents that are good and not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0")
+
+
 def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 

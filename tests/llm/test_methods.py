@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkit.llm import (
     decontamination,
+    jobs,
     language_id,
     license_scan,
     mixing,
@@ -74,6 +75,17 @@ def test_every_trusted_document_counts(spark):
     assert {r["doc_id"] for r in kept} == {i for i in range(80) if i % 4 != 3}
 
 
+@pytest.mark.parametrize(("job", "wrong"), [(jobs.judge_quality, 0), (jobs.classify_quality, 10)])
+def test_toxic_documents_without_a_label_are_rejected(spark, scratch, job, wrong):
+    rng = random.Random(12)
+    # Made-up texts: words that start with "vile" stand for toxic ones.
+    docs = _texts(spark, [" ".join(("calm", "vile")[i % 2] + w for w in _words(rng, 50, 40)) for i in range(400)], lang="en", source="web")
+    docs.withColumn("n_chars", F.length("text")).write.parquet(f"{scratch}/documents.parquet")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "1 as quality", "doc_id % 2 as toxic")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    assert job(spark, scratch).where("doc_id >= 200 and kept != (doc_id % 2 = 0)").count() <= wrong  # of 200
+
+
 def test_large_vocabularies_keep_texts_apart(spark):
     rng = random.Random(10)
     docs = _texts(spark, [" ".join("xy"[i % 2] + w for w in _words(rng, 500, 20_000)) for i in range(1600)])
