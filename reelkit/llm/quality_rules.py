@@ -12,7 +12,8 @@ Equal texts count once, and are trusted if one of them is. Texts are halved by h
 judged by the counts of the other, so no text vouches for its own words. N-grams that the other half
 does not hold add 0.
 
-Every text and every n-gram counts; the weights form a table that grows with the vocabulary.
+Every text and every n-gram counts. N-grams are hashed into buckets, whose number grows with the corpus, and a bucket
+has one weight; the table of weights is small enough for each row to look up its own n-grams.
 Everything is built-in column expressions, so the work stays in the JVM.
 
 Nulls and odd rows: a null text has no words and fails the length rule. Repeated rows are judged
@@ -23,6 +24,8 @@ replaced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +43,15 @@ GROUPS = ["lang", "source"]
 PRIOR = 10
 #: Documents that score below this, in nats per n-gram, are unlike the trusted set.
 THRESHOLD = -0.075
-#: N-grams with at least this share of all occurrences are looked up without a shuffle.
-COMMON = 1 / (1 << 17)
+#: N-grams are hashed into the power of two at or above ``SPREAD * sqrt(number of n-grams)`` buckets, since
+#: vocabularies grow about that fast. The bounds keep the table of weights useful at first and, at 8 MB, small
+#: enough to travel with every task; past it more n-grams share a bucket, but each still counts.
+SPREAD = 8
+MIN_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 20
+#: Shares and weights are summed as whole multiples of these, so that no sum depends on the order.
+SHARE_UNIT = 1_000_000
+WEIGHT_UNIT = 10_000
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -99,11 +109,10 @@ def _with_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _grams(docs: DataFrame) -> DataFrame:
-    """A row with the hash ``_gram`` for each word and each pair of neighbouring words."""
+def _buckets(n_buckets: int) -> Column:
+    """The bucket of each word and of each pair of neighbouring words."""
     pairs = F.slice("_pairs", F.lit(1), F.greatest(F.size("_pairs") - 1, F.lit(0)))  # the last word has no neighbour
-    kept = [c for c in docs.columns if c != "text"]
-    return _with_hashes(docs).select(*kept, F.explode(F.concat("_hashes", pairs)).alias("_gram"))
+    return F.transform(F.concat("_hashes", pairs), lambda h: h.bitwiseAND(F.lit(n_buckets - 1)).cast("int"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -144,7 +153,7 @@ def _half() -> Column:
 
 
 def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(_text, copies, n_grams, trusted, share) of each different text.
+    """(_text, n_grams, trusted, share) of each different text.
 
     ``share`` is the trusted part of the n-grams in the text's half of its language and source.
     """
@@ -155,8 +164,7 @@ def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         (F.to_json(F.struct(*present)) if present else F.lit("")).alias("_group"),
     )
     texts = rows.join(trusted, "doc_id", "left").groupBy("_text").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("n_grams").alias("n_grams"), F.min("_group").alias("_group"),
-        F.coalesce(F.max("_trusted"), F.lit(0)).alias("trusted"),
+        F.max("n_grams").alias("n_grams"), F.min("_group").alias("_group"), F.coalesce(F.max("_trusted"), F.lit(0)).alias("trusted"),
     ).withColumn("_half", _half())
     checkpoint_root(docs.sparkSession)
     texts = texts.checkpoint()  # read twice below
@@ -166,37 +174,41 @@ def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return texts.join(shares, ["_half", "_group"]).drop("_half", "_group")
 
 
-def fit_weights(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(_gram, n, w0, w1): occurrences of each n-gram that both halves hold, and its weight for texts of each half.
+def bucket_count(n_grams: int) -> int:
+    """Buckets for a corpus with this many occurrences of n-grams."""
+    wanted = max(1, math.ceil(SPREAD * math.sqrt(n_grams)))
+    return min(max(1 << (wanted - 1).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
-    Weights are whole ten-thousandths, so that sums of them do not depend on the order.
-    """
-    marked = docs.select(_text_key().alias("_text"), "text").join(texts, "_text").select(
-        "text", _half().alias("_half"), (F.col("trusted") / F.col("copies")).alias("t"), (F.col("share") / F.col("copies")).alias("e")
+
+def fit_weights(docs: DataFrame, texts: DataFrame, n_buckets: int) -> DataFrame:
+    """One row with the arrays ``w0`` and ``w1``: the weight of every bucket for texts of each half."""
+    # Copies meet in their task first, so a text that fills a third of the table crosses the network a few times only.
+    once = docs.select(_text_key().alias("_text"), "text").dropDuplicates(["_text"]).join(texts, "_text")
+    share = F.round(SHARE_UNIT * F.col("share")).cast("long")
+    grams = _with_hashes(once).select(
+        (_half() == 0).alias("first"), F.col("trusted").cast("long").alias("t"), share.alias("e"), F.explode(_buckets(n_buckets)).alias("bucket"),
     )
-    first = F.col("_half") == 0
-    counts = _grams(marked).groupBy("_gram").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n0"),
-        F.sum(F.when(first, F.col("t")).otherwise(0.0)).alias("t0"), F.sum(F.when(first, F.col("e")).otherwise(0.0)).alias("e0"),
-        F.sum(F.when(first, 0.0).otherwise(F.col("t"))).alias("t1"), F.sum(F.when(first, 0.0).otherwise(F.col("e"))).alias("e1"),
+    part = lambda column, first: F.sum(F.when(F.col("first") == first, F.col(column)).otherwise(0))
+    counts = grams.groupBy("bucket").agg(
+        part("t", True).alias("t0"), part("e", True).alias("e0"), part("t", False).alias("t1"), part("e", False).alias("e1")
     )
-    weight = lambda t, e: F.round(10_000 * F.log((F.col(t) + PRIOR) / (F.col(e) + PRIOR))).cast("long")
-    both = counts.where((F.col("n0") > 0) & (F.col("n0") < F.col("n")))
-    return both.select("_gram", "n", weight("t1", "e1").alias("w0"), weight("t0", "e0").alias("w1"))
+    weight = lambda t, e: F.round(WEIGHT_UNIT * F.log((F.col(t) + PRIOR) / (F.col(e) / SHARE_UNIT + PRIOR))).cast("int")
+    weights = counts.select("bucket", weight("t1", "e1").alias("w0"), weight("t0", "e0").alias("w1"))
+    every = docs.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket")).join(weights, "bucket", "left")
+    rows = F.sort_array(F.collect_list(F.struct("bucket", *[F.coalesce(w, F.lit(0)).alias(w) for w in ("w0", "w1")])))
+    return every.agg(rows.alias("rows")).select(F.col("rows.w0").alias("w0"), F.col("rows.w1").alias("w1"))
 
 
-def score_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(_text, score) of each different text with words."""
+def _score(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Add ``score`` to every document. Each row looks its n-grams up by itself, so no text is shuffled for it."""
     texts = distinct_texts(docs, trusted_ids).checkpoint()
-    weights = fit_weights(docs, texts).checkpoint()
-    total = texts.agg(F.sum(F.col("copies") * F.col("n_grams"))).first()[0] or 0
-    common = F.broadcast(weights.where(F.col("n") >= total * COMMON))  # at most 1 / COMMON rows
-    grams = _grams(docs.select(_text_key().alias("_text"), "text"))
-    rare = grams.join(common, "_gram", "left_anti").join(weights.where(F.col("n") < total * COMMON), "_gram")
-    weight = F.when(_half() == 0, F.col("w0")).otherwise(F.col("w1")).alias("w")
-    found = grams.join(common, "_gram").select("_text", weight).union(rare.select("_text", weight))
-    sums = found.groupBy("_text").agg(F.sum("w").alias("w"))
-    return texts.join(sums, "_text").select("_text", (F.col("w") / 10_000 / F.col("copies") / F.col("n_grams")).alias("score"))
+    n_buckets = bucket_count(texts.agg(F.sum("n_grams")).first()[0] or 0)
+    weights = fit_weights(docs, texts, n_buckets).checkpoint()
+    halves = F.when(F.pmod(_text_key(), F.lit(2)) == 0, weights.select("w0").scalar()).otherwise(weights.select("w1").scalar())
+    total = F.aggregate(_buckets(n_buckets), F.lit(0).cast("long"), lambda acc, b: acc + F.get("_weights", b))
+    n_grams = F.greatest(2 * F.size("_words") - 1, F.lit(1))
+    scored = _with_hashes(docs.withColumn("_weights", halves)).withColumn("score", total / WEIGHT_UNIT / n_grams)
+    return scored.drop("_weights", "_words", "_hashes", "_pairs")
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -204,13 +216,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD)
 
     ``trusted_ids`` holds a ``doc_id`` column.
     """
-    scores = score_texts(docs, trusted_ids).withColumnRenamed("score", "_score")
-    return (
-        measure(docs).withColumn("_text", _text_key()).join(scores, "_text", "left")
-        .withColumn("score", F.coalesce("_score", F.lit(0.0)))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("_text", "_score")
-    )
+    return measure(_score(docs, trusted_ids)).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def keep(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
