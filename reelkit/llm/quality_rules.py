@@ -53,6 +53,7 @@ MAX_BUCKETS = 1 << 20
 SHARE_UNIT = 1_000_000
 WEIGHT_UNIT = 10_000
 
+HASHED = ["_words", "_hashes", "_pairs"]
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -117,11 +118,14 @@ def _buckets(n_buckets: int) -> Column:
 
 def measure(docs: DataFrame) -> DataFrame:
     """Add the plain counts and ``base_failed``."""
+    return _measure(_with_hashes(docs)).drop(*HASHED)
+
+
+def _measure(hashed: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
-        _with_hashes(docs)
-        .withColumn("_windows", _window_hashes(F.col("_hashes"), F.col("_pairs")))
+        hashed.withColumn("_windows", _window_hashes(F.col("_hashes"), F.col("_pairs")))
         .withColumn("_lines", lines)
         .withColumns({
             "n_words": F.size("_words").cast("long"),
@@ -131,7 +135,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_repeat_words": F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), 0)
             .otherwise(_covered(F.col("_windows"))).cast("long"),
         })
-        .drop("_words", "_hashes", "_pairs", "_windows", "_lines")
+        .drop("_windows", "_lines")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -199,16 +203,18 @@ def fit_weights(docs: DataFrame, texts: DataFrame, n_buckets: int) -> DataFrame:
     return every.agg(rows.alias("rows")).select(F.col("rows.w0").alias("w0"), F.col("rows.w1").alias("w1"))
 
 
-def _score(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Add ``score`` to every document. Each row looks its n-grams up by itself, so no text is shuffled for it."""
+def _score(docs: DataFrame, hashed: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Add ``score`` to ``hashed`` rows. Each looks its n-grams up by itself, so no text is shuffled for it."""
     texts = distinct_texts(docs, trusted_ids).checkpoint()
     n_buckets = bucket_count(texts.agg(F.sum("n_grams")).first()[0] or 0)
     weights = fit_weights(docs, texts, n_buckets).checkpoint()
-    halves = F.when(F.pmod(_text_key(), F.lit(2)) == 0, weights.select("w0").scalar()).otherwise(weights.select("w1").scalar())
-    total = F.aggregate(_buckets(n_buckets), F.lit(0).cast("long"), lambda acc, b: acc + F.get("_weights", b))
+    total = lambda w: F.aggregate(_buckets(n_buckets), F.lit(0).cast("long"), lambda acc, b: acc + F.get(w, b))
+    by_half = F.when(F.pmod(_text_key(), F.lit(2)) == 0, total("_w0")).otherwise(total("_w1"))
     n_grams = F.greatest(2 * F.size("_words") - 1, F.lit(1))
-    scored = _with_hashes(docs.withColumn("_weights", halves)).withColumn("score", total / WEIGHT_UNIT / n_grams)
-    return scored.drop("_weights", "_words", "_hashes", "_pairs")
+    return (
+        hashed.withColumns({f"_{w}": weights.select(w).scalar() for w in ("w0", "w1")})
+        .withColumn("score", by_half / WEIGHT_UNIT / n_grams).drop("_w0", "_w1")
+    )
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -216,7 +222,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD)
 
     ``trusted_ids`` holds a ``doc_id`` column.
     """
-    return measure(_score(docs, trusted_ids)).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    judged = _measure(_score(docs, _with_hashes(docs), trusted_ids)).drop(*HASHED)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def keep(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
