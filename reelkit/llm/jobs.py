@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkit.llm import (
     decontamination,
+    filter_audit,
     language_id,
     license_scan,
     mixing,
@@ -83,3 +84,9 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices of every document; documents without one have an empty list."""
     return license_scan.scan(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    judged = filter_audit.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit(judged, list("ABCDE"))
