@@ -17,6 +17,7 @@ from reelkit.llm import (
     sharding,
     simhash,
     url_filter,
+    vector_codes,
 )
 from reelkit.sources.tables import table
 
@@ -90,3 +91,8 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from the documents of each language, in every order."""
     judged = filter_audit.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return filter_audit.audit(judged, list("ABCDE"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code and error of every embedding."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
