@@ -15,6 +15,7 @@ from reelkit.llm import (
     quality_rules,
     repeated_text,
     sharding,
+    shingle_overlap,
     simhash,
     url_filter,
     vector_codes,
@@ -96,3 +97,8 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Four-byte code and error of every embedding."""
     return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def group_overlapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document whose three-word shingles overlap by 85% or more."""
+    return shingle_overlap.groups(table(spark, folder, "documents"))
