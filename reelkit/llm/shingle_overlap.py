@@ -8,9 +8,10 @@
    every band about once in a million.
 3. *Estimate*: the share of equal registers, less those expected to be equal by chance, must come near the wanted
    similarity. Both sets are then compared in full.
-4. *Links*: every candidate is first compared with one text of each of its bands, and links are joined to groups.
-   Only where a band holds several groups are their texts compared across groups, large bands in blocks. So a big
-   group of near copies does not give rise to all its pairs, and no link between two groups is left out.
+4. *Links*: every text is first compared with one other, the likeliest first text of its bands, and links are joined
+   to groups. Only where a band holds several groups are their texts compared across groups, large bands in blocks.
+   What is passed on is one link for each two groups that meet, so a big group of near copies does not give rise to
+   all its pairs, and no two groups with a link between them stay apart.
 
 Equal sets are one row from the start, whatever the number of copies.
 
@@ -45,7 +46,7 @@ LOAD = 4
 ERRORS = 4
 #: Texts of one band that are compared in one piece, and texts in a task.
 BLOCK = 2048
-TASK_ROWS = 50_000
+TASK_ROWS = 20_000
 
 
 def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -125,6 +126,11 @@ def _close(a: str, b: str, percent: int):
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def verify(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     side = lambda name: full.select(F.col("_set").alias(name), F.col("shingles").alias(f"s{name}"))
@@ -135,60 +141,79 @@ def verify(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 
 def _star_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b): each text with the first one of its bands, where the estimate allows it."""
+    """Candidates (a, b): each text b with the most similar one among the first texts of its bands, by estimate."""
     side = lambda name: sketches.select(F.col("_set").alias(name), "repeats", F.col("n").alias(f"n{name}"), F.col("registers").alias(f"r{name}"))
     least = _least_estimate(percent)
 
-    @F.pandas_udf("boolean")
-    def near(ra: pd.Series, rb: pd.Series, da: pd.Series, db: pd.Series) -> pd.Series:
+    @F.pandas_udf("double")
+    def estimate(ra: pd.Series, rb: pd.Series, da: pd.Series, db: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(r), np.uint16).reshape(-1, REGISTERS) for r in (ra, rb))
-        return pd.Series(similarity(left, right, da.to_numpy(), db.to_numpy()) >= least)
+        return pd.Series(similarity(left, right, da.to_numpy(), db.to_numpy()))
 
     pairs = members.where("_set != root").select(F.col("root").alias("a"), F.col("_set").alias("b"), "repeats").distinct()
     sized = pairs.join(side("a"), ["a", "repeats"]).join(side("b"), ["b", "repeats"]).where(_close("na", "nb", percent))
-    return sized.where(near("ra", "rb", F.col("na") * F.col("repeats"), F.col("nb") * F.col("repeats"))).select("a", "b")
+    judged = sized.select("a", "b", estimate("ra", "rb", F.col("na") * F.col("repeats"), F.col("nb") * F.col("repeats")).alias("e"))
+    return judged.where(F.col("e") >= least).groupBy("b").agg(F.max_by("a", F.struct("e", "a")).alias("a")).select("a", "b")
 
 
-def _pairs_across(members: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) of different groups that share a band."""
-    grouped = members.join(groups.withColumnRenamed("node", "_set"), "_set", "left").select(
-        "band", "_set", "repeats", F.coalesce(groups["root"], "_set").alias("group")
+def _links_across(members: DataFrame, sketches: DataFrame, full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all groups which share a band and hold similar texts.
+
+    Texts of one band, or of two pieces of a large one, are compared in one task, which has the whole set of each of
+    its texts once. Groups that a link has connected there are not compared again.
+    """
+    grouped = members.drop("root").join(groups.withColumnRenamed("node", "_set"), "_set", "left").select(
+        "band", "_set", "repeats", F.coalesce("root", "_set").alias("group")
     ).checkpoint()
     open_bands = grouped.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high")
-    ).where("low != high").select("band", "n", "size").checkpoint()
-    pieces = F.ceil(F.col("size") / BLOCK).cast("int")
-    rows = lookup(grouped, open_bands, "band").withColumn("pieces", pieces).withColumn("mine", F.pmod(F.xxhash64("_set"), "pieces").cast("int"))
+        F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")
+    ).where("low != high").select("band", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("pieces")).checkpoint()
+    tasks = (open_bands.agg(F.sum(F.col("n") * F.col("pieces"))).first()[0] or 0) // TASK_ROWS + 1
+    rows = lookup(grouped, open_bands, "band").withColumn("mine", F.pmod(F.xxhash64("_set"), "pieces").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
         F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), (F.col("mine") != F.col("other")).alias("cross"),
         "mine", "group", "_set", "repeats",
-    )
-    tasks = max(1, open_bands.agg(F.sum("n")).first()[0] or 0) // TASK_ROWS + 1
+    ).withColumn("task", F.pmod("block", F.lit(tasks))).checkpoint()
+    texts = rows.select("task", "_set", "repeats").distinct().join(sketches, ["_set", "repeats"]).join(full, "_set")
+    texts = texts.toDF(*texts.columns)  # columns of their own, to tell them from those of the rows
     least = _least_estimate(percent)
 
-    def compare(table: pa.Table) -> pa.Table:
-        order = table.sort_by([("block", "ascending"), ("_set", "ascending")])
-        block, cross, mine, group, name, n, repeats = (
-            order[c].to_numpy() for c in ("block", "cross", "mine", "group", "_set", "n", "repeats")
+    def compare(rows: pa.Table, texts: pa.Table) -> pa.Table:
+        places = {key: i for i, key in enumerate(zip(texts["_set"].to_pylist(), texts["repeats"].to_pylist()))}
+        regs = np.frombuffer(b"".join(texts["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        lists = texts["shingles"].combine_chunks()
+        values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        whole = lambda i: values[offsets[i] : offsets[i + 1]]
+
+        rows = rows.sort_by([("block", "ascending"), ("_set", "ascending")])
+        block, cross, mine, group, name, repeats = (
+            rows[c].to_numpy().copy() for c in ("block", "cross", "mine", "group", "_set", "repeats")
         )
-        regs = np.frombuffer(b"".join(order["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        at = np.array([places[key] for key in zip(name.tolist(), repeats.tolist())], np.int64)
+        n = np.diff(offsets)[at]
+        links, apart = [], set()
         edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
-        found = [np.zeros((0, 2), np.int64)]
         for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for i in range(start, stop - 1):
                 j = np.arange(i + 1, stop)
-                small, large = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-                j = j[(group[j] != group[i]) & (100 * small >= percent * large) & (~cross[i] | (mine[j] != mine[i]))]
-                if len(j):
-                    near = similarity(regs[i][None], regs[j], n[i] * repeats[i], n[j] * repeats[j]) >= least
-                    found.append(np.column_stack((np.full(near.sum(), name[i]), name[j[near]])))
-        pairs = np.unique(np.concatenate(found), axis=0)
+                sized = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+                j = j[sized & (group[j] != group[i]) & (~cross[i] | (mine[j] != mine[i]))]
+                if not len(j):
+                    continue
+                near = similarity(regs[at[i]][None], regs[at[j]], n[i] * repeats[i], n[j] * repeats[j])
+                for k in j[np.argsort(-near, kind="stable")][: (near >= least).sum()].tolist():
+                    pair = (name[i], name[k])
+                    if group[k] == group[i] or pair in apart:
+                        continue
+                    if _similar(whole(at[i]), whole(at[k]), percent):
+                        links.append(pair)
+                        group[group == group[k]] = group[i]
+                    else:
+                        apart.add(pair)
+        pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (
-        rows.join(sketches, ["_set", "repeats"]).withColumn("task", F.pmod("block", F.lit(tasks)))
-        .groupBy("task").applyInArrow(compare, "a long, b long")
-    )
+    return rows.groupBy("task").cogroup(texts.groupBy("task")).applyInArrow(compare, "a long, b long")
 
 
 def groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -214,7 +239,7 @@ def groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT)
     sketches = sketches.drop("_text")
 
     links = verify(_star_pairs(members, sketches, percent), full, percent).checkpoint()
-    across = verify(_pairs_across(members, sketches, connect(links), percent), full, percent)
+    across = _links_across(members, sketches.drop("n"), full, connect(links), percent)
     tree = connect(links.union(across))
     return _name_groups(rows, tree)
 
