@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelkit.operators import baskets as B
 from reelkit.operators import patterns as P
 from reelkit.operators import reviews as R
+from reelkit.operators import similarity
 from reelkit.sources.tables import table
 from reelkit.sources.workspace import run_folder
 
@@ -174,3 +175,8 @@ def raw_reviews_to_rules(spark: SparkSession, folder: str) -> DataFrame:
     mined = P.mine(baskets, "movies", MOVIE_SUPPORT, MOVIE_CONFIDENCE, folder=f"{work}/itemsets")
     mined.rules.write.mode("overwrite").parquet(f"{work}/rules")
     return spark.read.parquet(f"{work}/rules")
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie, the ten movies whose reviewers overlap most with its own."""
+    return similarity.similar_items(table(spark, folder, "review_history"))
