@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import baskets as B
 from reelkit.operators import patterns as P
+from reelkit.operators import refresh
 from reelkit.operators import reviews as R
 from reelkit.operators import similarity
 from reelkit.sources.tables import table
@@ -180,3 +181,17 @@ def raw_reviews_to_rules(spark: SparkSession, folder: str) -> DataFrame:
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """For every movie, the ten movies whose reviewers overlap most with its own."""
     return similarity.similar_items(table(spark, folder, "review_history"))
+
+
+def refresh_itemsets_after_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Which movie sets became frequent, stayed frequent or no longer are once a new crawl is taken in.
+
+    The sets of the earlier reviews are mined and stored first; the crawl then updates the stored sets, and the
+    refreshed state is stored for the next run. Reviews with a malformed rating are set aside.
+    """
+    work = run_folder(spark, "itemsets-after-crawl")
+    refresh.start(table(spark, folder, "review_history"), f"{work}/before", MOVIE_SUPPORT)
+    raw = table(spark, folder, "raw_reviews")
+    R.quarantine(raw).write.parquet(f"{work}/quarantine")
+    crawl = R.normalize_valid(raw).select("reviewer", "movie")
+    return refresh.refresh(spark, f"{work}/before", crawl, f"{work}/after", MOVIE_SUPPORT)
