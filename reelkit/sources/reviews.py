@@ -1,10 +1,8 @@
 """Review JSON readers and writers.
 
 Reviews come as JSON Lines (one object per line; splittable, the default) or as
-one JSON array per file, on one line or pretty-printed (``layout="array"``; a
-file is then read by one task). Reading a JSON Lines file in array mode would
-return only its first record, so ``read_review_arrays`` refuses files that do
-not start with ``[``.
+one JSON array per file, on one line or pretty-printed; ``json_arrays`` cuts
+such files into records, so they are read by many tasks as well.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators.reviews import NORMALISED_SCHEMA
+from reelkit.sources import json_arrays
 
 # The six fields a rating model reads from normalised reviews.
 TYPED_REVIEW_SCHEMA = (
@@ -31,32 +30,12 @@ def read_review_lines(spark: SparkSession, paths: str | list[str], schema: str |
 
 
 def read_review_arrays(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
-    """Reviews stored as one JSON array per file, one row per element.
+    """Reviews stored as one JSON array per file, one row per element; a large file is read by many tasks.
 
-    Spark's multi-line JSON reader would silently keep only the first record of
-    a JSON Lines file, so every file's first non-blank line is checked to open
-    an array first. The check reads the files line by line in splits and keeps
-    the first character that is not white space, so a pretty-printed array is
-    never held whole in one row.
+    The records are first written as JSON Lines to a work folder. Files that do not hold an array are refused, since
+    a reader that takes each file as one value would return only the first record of a JSON Lines file.
     """
-    lines = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.regexp_extract("value", r"^[\s\uFEFF]*(\S)", 1).alias("head"),
-    )
-    first = (
-        lines.where((F.col("_block") == 0) & (F.col("head") != ""))
-        .groupBy("path")
-        .agg(F.min_by("head", "_seq").alias("head"))
-    )
-    heads = first.where(~F.col("head").startswith("[")).select("path").orderBy("path").limit(1).collect()
-    if heads:
-        raise ValueError(f"{heads[0]['path']} is not a JSON array; read it with read_review_lines")
-    reader = spark.read.option("multiLine", True)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.json(_paths(paths))
+    return read_review_lines(spark, json_arrays.to_lines(spark, _paths(paths)), schema)
 
 
 def read_review_parts(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
