@@ -96,6 +96,23 @@ def raw_reviews_to_recommendations(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{work}/recommendations")
 
 
+def suggest_to_new(spark: SparkSession, saved: str, history: DataFrame, raw: DataFrame, work: str) -> DataFrame:
+    """Ten movies for each reviewer of a crawl who is not in ``history``, by a saved model and their new reviews alone."""
+    R.quarantine(raw).write.parquet(f"{work}/quarantine")
+    new = lambda rows: rows.join(history.select("reviewer").distinct(), "reviewer", "left_anti")
+    ratings = RT.average_pairs(new(R.normalize_valid(raw)), count_col=None)
+    extended = A.fold_in(A.load(spark, saved), ratings, f"{work}/new-reviewers")
+    seen = new(R.normalize(raw).select("reviewer", "movie"))  # a review with a malformed rating is one all the same
+    A.recommend(extended, seen, RECOMMEND_K).write.parquet(f"{work}/suggestions")
+    return spark.read.parquet(f"{work}/suggestions")
+
+
+def recommend_to_new_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save a model on the earlier reviews, then suggest movies to those who first appear in the crawl."""
+    _, history, work = _fit_history(spark, folder)
+    return suggest_to_new(spark, f"{work}/saved", history, table(spark, folder, "raw_reviews"), run_folder(spark, "new-reviewers"))
+
+
 def _stored_split(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
     """Train pairs, and the test pairs whose reviewer and movie both occur in train."""
     pairs = RT.average_pairs(table(spark, folder, "review_history"), count_col=None)
