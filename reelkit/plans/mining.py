@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators import baskets as B
+from reelkit.operators import closed
 from reelkit.operators import patterns as P
 from reelkit.operators import refresh
 from reelkit.operators import reviews as R
@@ -195,3 +196,8 @@ def refresh_itemsets_after_crawl(spark: SparkSession, folder: str) -> DataFrame:
     R.quarantine(raw).write.parquet(f"{work}/quarantine")
     crawl = R.normalize_valid(raw).select("reviewer", "movie")
     return refresh.refresh(spark, f"{work}/before", crawl, f"{work}/after", MOVIE_SUPPORT)
+
+
+def closed_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent movie sets without those that a larger, equally frequent set implies."""
+    return closed.closed_itemsets(table(spark, folder, "review_history"), MOVIE_SUPPORT)
