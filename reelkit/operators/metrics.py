@@ -126,20 +126,25 @@ def per_user_ranking(
     )
 
 
-def ranking_metrics(per_user: DataFrame, k: int = 100, map_divisor: str = "min") -> DataFrame:
-    """One row: map_at_k, ndcg_at_k, precision_at_k, recall_at_k, n_reviewers."""
+def per_user_scores(per_user: DataFrame, k: int = 100, map_divisor: str = "min", user: str = "reviewer") -> DataFrame:
+    """(user, ap, ndcg, precision, recall) of each user."""
     n_ideal = F.least(F.col("n_truth"), F.lit(k))
     idcg = F.aggregate(
         F.sequence(F.lit(1), n_ideal.cast("int")), F.lit(0.0), lambda acc, i: acc + 1.0 / F.log2(i + 1)
     )
     divisor = n_ideal if map_divisor == "min" else F.col("n_truth")
-    scored = per_user.select(
+    return per_user.select(
+        user,
         (F.col("ap_sum") / divisor).alias("ap"),
         (F.col("dcg") / idcg).alias("ndcg"),
         (F.col("hits") / F.lit(float(k))).alias("precision"),
         (F.col("hits") / F.col("n_truth")).alias("recall"),
     )
-    return scored.agg(
+
+
+def ranking_metrics(per_user: DataFrame, k: int = 100, map_divisor: str = "min", user: str = "reviewer") -> DataFrame:
+    """One row: map_at_k, ndcg_at_k, precision_at_k, recall_at_k, n_reviewers."""
+    return per_user_scores(per_user, k, map_divisor, user).agg(
         F.avg("ap").alias("map_at_k"),
         F.avg("ndcg").alias("ndcg_at_k"),
         F.avg("precision").alias("precision_at_k"),

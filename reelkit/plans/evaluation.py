@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkit.operators import bootstrap
 from reelkit.operators import metrics as M
 from reelkit.operators import ratings as RT
 from reelkit.sources.tables import table
@@ -109,3 +110,8 @@ def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
     """Recall at 100 (divisor |G|)."""
     return ranking_metrics(spark, folder).select("recall_at_k")
+
+
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the eight metrics could differ by chance of who reviewed: 95% intervals over redrawn reviewers."""
+    return bootstrap.metric_intervals(_aligned(spark, folder), M.per_user_scores(_per_user(spark, folder), K))

@@ -16,7 +16,9 @@ from reelkit.operators import closed
 from reelkit.operators import patterns as P
 from reelkit.operators import refresh
 from reelkit.operators import reviews as R
+from reelkit.operators import sequences
 from reelkit.operators import similarity
+from reelkit.operators import spellings
 from reelkit.sources.tables import table
 from reelkit.sources.workspace import run_folder
 
@@ -201,3 +203,13 @@ def refresh_itemsets_after_crawl(spark: SparkSession, folder: str) -> DataFrame:
 def closed_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent movie sets without those that a larger, equally frequent set implies."""
     return closed.closed_itemsets(table(spark, folder, "review_history"), MOVIE_SUPPORT)
+
+
+def movie_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that reviewers tend to come to one after another."""
+    return sequences.frequent_sequences(table(spark, folder, "review_history"), MOVIE_SUPPORT)
+
+
+def title_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie titles that are probably spellings of one movie."""
+    return spellings.spellings(table(spark, folder, "review_history"))
