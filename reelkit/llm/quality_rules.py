@@ -43,10 +43,10 @@ GROUPS = ["lang", "source"]
 PRIOR = 10
 #: Documents that score below this, in nats per n-gram, are unlike the trusted set.
 THRESHOLD = -0.075
-#: N-grams are hashed into the power of two at or above ``SPREAD * sqrt(number of n-grams)`` buckets, since
+#: N-grams are hashed into the power of two at or above ``SPREAD * sqrt(bytes of text)`` buckets, since
 #: vocabularies grow about that fast. The bounds keep the table of weights useful at first and, at 8 MB, small
 #: enough to travel with every task; past it more n-grams share a bucket, but each still counts.
-SPREAD = 8
+SPREAD = 4
 MIN_BUCKETS = 1 << 16
 MAX_BUCKETS = 1 << 20
 #: Shares and weights are summed as whole multiples of these, so that no sum depends on the order.
@@ -110,10 +110,13 @@ def _with_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(n_buckets: int) -> Column:
-    """The bucket of each word and of each pair of neighbouring words."""
-    pairs = F.slice("_pairs", F.lit(1), F.greatest(F.size("_pairs") - 1, F.lit(0)))  # the last word has no neighbour
-    return F.transform(F.concat("_hashes", pairs), lambda h: h.bitwiseAND(F.lit(n_buckets - 1)).cast("int"))
+def _grams() -> Column:
+    """The hash of each word and of each pair of neighbouring words."""
+    return F.concat("_hashes", F.slice("_pairs", F.lit(1), F.greatest(F.size("_pairs") - 1, F.lit(0))))  # the last word has no neighbour
+
+
+def _bucket(gram: Column, n_buckets: int) -> Column:
+    return gram.bitwiseAND(F.lit(n_buckets - 1)).cast("int")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -157,30 +160,30 @@ def _half() -> Column:
 
 
 def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(_text, n_grams, trusted, share) of each different text.
+    """(_text, n_bytes, trusted, share) of each different text.
 
-    ``share`` is the trusted part of the n-grams in the text's half of its language and source.
+    ``share`` is the trusted part of the bytes in the text's half of its language and source.
     """
     trusted = trusted_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("_trusted", F.lit(1))
     present = [c for c in GROUPS if c in docs.columns]
     rows = docs.select(
-        "doc_id", _text_key().alias("_text"), F.greatest(2 * F.size(words("text")) - 1, F.lit(0)).alias("n_grams"),
+        "doc_id", _text_key().alias("_text"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
         (F.to_json(F.struct(*present)) if present else F.lit("")).alias("_group"),
     )
     texts = rows.join(trusted, "doc_id", "left").groupBy("_text").agg(
-        F.max("n_grams").alias("n_grams"), F.min("_group").alias("_group"), F.coalesce(F.max("_trusted"), F.lit(0)).alias("trusted"),
+        F.max("n_bytes").alias("n_bytes"), F.min("_group").alias("_group"), F.coalesce(F.max("_trusted"), F.lit(0)).alias("trusted"),
     ).withColumn("_half", _half())
     checkpoint_root(docs.sparkSession)
     texts = texts.checkpoint()  # read twice below
     shares = texts.groupBy("_half", "_group").agg(
-        F.coalesce(F.try_divide(F.sum(F.col("n_grams") * F.col("trusted")), F.sum("n_grams")), F.lit(0.0)).alias("share")
+        F.coalesce(F.try_divide(F.sum(F.col("n_bytes") * F.col("trusted")), F.sum("n_bytes")), F.lit(0.0)).alias("share")
     )
     return texts.join(shares, ["_half", "_group"]).drop("_half", "_group")
 
 
-def bucket_count(n_grams: int) -> int:
-    """Buckets for a corpus with this many occurrences of n-grams."""
-    wanted = max(1, math.ceil(SPREAD * math.sqrt(n_grams)))
+def bucket_count(n_bytes: int) -> int:
+    """Buckets for a corpus of different texts with this many bytes in all."""
+    wanted = max(1, math.ceil(SPREAD * math.sqrt(n_bytes)))
     return min(max(1 << (wanted - 1).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
 
@@ -190,8 +193,8 @@ def fit_weights(docs: DataFrame, texts: DataFrame, n_buckets: int) -> DataFrame:
     once = docs.select(_text_key().alias("_text"), "text").dropDuplicates(["_text"]).join(texts, "_text")
     share = F.round(SHARE_UNIT * F.col("share")).cast("long")
     grams = _with_hashes(once).select(
-        (_half() == 0).alias("first"), F.col("trusted").cast("long").alias("t"), share.alias("e"), F.explode(_buckets(n_buckets)).alias("bucket"),
-    )
+        (_half() == 0).alias("first"), F.col("trusted").cast("long").alias("t"), share.alias("e"), F.explode(_grams()).alias("gram"),
+    ).withColumn("bucket", _bucket(F.col("gram"), n_buckets))
     part = lambda column, first: F.sum(F.when(F.col("first") == first, F.col(column)).otherwise(0))
     counts = grams.groupBy("bucket").agg(
         part("t", True).alias("t0"), part("e", True).alias("e0"), part("t", False).alias("t1"), part("e", False).alias("e1")
@@ -206,9 +209,9 @@ def fit_weights(docs: DataFrame, texts: DataFrame, n_buckets: int) -> DataFrame:
 def _score(docs: DataFrame, hashed: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Add ``score`` to ``hashed`` rows. Each looks its n-grams up by itself, so no text is shuffled for it."""
     texts = distinct_texts(docs, trusted_ids).checkpoint()
-    n_buckets = bucket_count(texts.agg(F.sum("n_grams")).first()[0] or 0)
+    n_buckets = bucket_count(texts.agg(F.sum("n_bytes")).first()[0] or 0)
     weights = fit_weights(docs, texts, n_buckets).checkpoint()
-    total = lambda w: F.aggregate(_buckets(n_buckets), F.lit(0).cast("long"), lambda acc, b: acc + F.get(w, b))
+    total = lambda w: F.aggregate(_grams(), F.lit(0).cast("long"), lambda acc, gram: acc + F.get(w, _bucket(gram, n_buckets)))
     by_half = F.when(F.pmod(_text_key(), F.lit(2)) == 0, total("_w0")).otherwise(total("_w1"))
     n_grams = F.greatest(2 * F.size("_words") - 1, F.lit(1))
     return (
