@@ -162,18 +162,20 @@ def _links_across(members: DataFrame, sketches: DataFrame, full: DataFrame, grou
     Texts of one band, or of two pieces of a large one, are compared in one task, which has the whole set of each of
     its texts once. Groups that a link has connected there are not compared again.
     """
-    grouped = members.drop("root").join(groups.withColumnRenamed("node", "_set"), "_set", "left").select(
-        "band", "_set", "repeats", F.coalesce("root", "_set").alias("group")
+    grouped = members.withColumnRenamed("root", "first").join(groups.withColumnRenamed("node", "_set"), "_set", "left").select(
+        "band", "first", "_set", "repeats", F.coalesce("root", "_set").alias("group")
     ).checkpoint()
     open_bands = grouped.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")
     ).where("low != high").select("band", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("pieces")).checkpoint()
     tasks = (open_bands.agg(F.sum(F.col("n") * F.col("pieces"))).first()[0] or 0) // TASK_ROWS + 1
     rows = lookup(grouped, open_bands, "band").withColumn("mine", F.pmod(F.xxhash64("_set"), "pieces").cast("int"))
+    pieces = F.least("mine", "other"), F.greatest("mine", "other")
+    # Bands with the same first text hold much the same texts, so they go to one task; a text is in a few bands only.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
-        F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), (F.col("mine") != F.col("other")).alias("cross"),
-        "mine", "group", "_set", "repeats",
-    ).withColumn("task", F.pmod("block", F.lit(tasks))).checkpoint()
+        F.pmod(F.xxhash64("first", *pieces), F.lit(tasks)).alias("task"), F.xxhash64("band", *pieces).alias("block"),
+        (F.col("mine") != F.col("other")).alias("cross"), "mine", "group", "_set", "repeats",
+    ).checkpoint()
     texts = rows.select("task", "_set", "repeats").distinct().join(sketches, ["_set", "repeats"]).join(full, "_set")
     texts = texts.toDF(*texts.columns)  # columns of their own, to tell them from those of the rows
     least = _least_estimate(percent)
