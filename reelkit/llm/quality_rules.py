@@ -162,7 +162,7 @@ def _half() -> Column:
 def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """(_text, n_bytes, trusted, share) of each different text.
 
-    ``share`` is the trusted part of the bytes in the text's half of its language and source.
+    ``share`` is the trusted part of the bytes in the text's half of its language and source, in ``SHARE_UNIT`` parts.
     """
     trusted = trusted_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("_trusted", F.lit(1))
     present = [c for c in GROUPS if c in docs.columns]
@@ -178,7 +178,8 @@ def distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     shares = texts.groupBy("_half", "_group").agg(
         F.coalesce(F.try_divide(F.sum(F.col("n_bytes") * F.col("trusted")), F.sum("n_bytes")), F.lit(0.0)).alias("share")
     )
-    return texts.join(shares, ["_half", "_group"]).drop("_half", "_group")
+    whole = F.round(SHARE_UNIT * F.col("share")).cast("long").alias("share")
+    return texts.join(shares, ["_half", "_group"]).select("_text", "n_bytes", F.col("trusted").cast("long").alias("trusted"), whole)
 
 
 def bucket_count(n_bytes: int) -> int:
@@ -191,13 +192,12 @@ def fit_weights(docs: DataFrame, texts: DataFrame, n_buckets: int) -> DataFrame:
     """One row with the arrays ``w0`` and ``w1``: the weight of every bucket for texts of each half."""
     # Copies meet in their task first, so a text that fills a third of the table crosses the network a few times only.
     once = docs.select(_text_key().alias("_text"), "text").dropDuplicates(["_text"]).join(texts, "_text")
-    share = F.round(SHARE_UNIT * F.col("share")).cast("long")
-    grams = _with_hashes(once).select(
-        (_half() == 0).alias("first"), F.col("trusted").cast("long").alias("t"), share.alias("e"), F.explode(_grams()).alias("gram"),
-    ).withColumn("bucket", _bucket(F.col("gram"), n_buckets))
+    # Only plain columns go along with the n-grams; anything else would be computed again for each of them.
+    hashed = _with_hashes(once.withColumn("first", _half() == 0))
+    grams = hashed.select("first", "trusted", "share", F.explode(_grams()).alias("gram")).withColumn("bucket", _bucket(F.col("gram"), n_buckets))
     part = lambda column, first: F.sum(F.when(F.col("first") == first, F.col(column)).otherwise(0))
     counts = grams.groupBy("bucket").agg(
-        part("t", True).alias("t0"), part("e", True).alias("e0"), part("t", False).alias("t1"), part("e", False).alias("e1")
+        part("trusted", True).alias("t0"), part("share", True).alias("e0"), part("trusted", False).alias("t1"), part("share", False).alias("e1")
     )
     weight = lambda t, e: F.round(WEIGHT_UNIT * F.log((F.col(t) + PRIOR) / (F.col(e) / SHARE_UNIT + PRIOR))).cast("int")
     weights = counts.select("bucket", weight("t1", "e1").alias("w0"), weight("t0", "e0").alias("w1"))
