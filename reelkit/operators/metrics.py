@@ -15,7 +15,8 @@ hit at rank ``i``, ``h`` is the number of hits at ranks <= i. Per user:
 * NDCG = sum over hits of 1/log2(i+1), over the same sum for ranks 1..min(|G|, k)
 * precision = hits / k; recall = hits / |G|
 
-Each is averaged over the users present in both inputs; a user with no hits counts 0.
+Each is averaged over the users present in both inputs; a user with no hits counts 0. A user whose
+predictions are all null or NaN has no ranked list, so is not present and does not count.
 """
 
 from __future__ import annotations

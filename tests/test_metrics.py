@@ -96,3 +96,11 @@ def test_ranking_metrics_equal_spark_ranking_evaluator(spark, users, k):
     ]:
         want = RankingEvaluator(metricName=theirs, k=k).evaluate(frame)
         assert math.isclose(got[ours], want, rel_tol=1e-9, abs_tol=1e-12), (ours, got[ours], want)
+
+
+def test_reviewers_without_a_usable_prediction_do_not_count(spark):
+    scores = spark.createDataFrame([(1, "a", 5.0), (2, "a", None), (3, "a", float("nan"))], "reviewer int, movie string, prediction float")
+    truth = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a")], "reviewer int, movie string")
+    ranked = M.top_k(M.clean_predictions(scores), 10)
+    found = M.ranking_metrics(M.per_user_ranking(ranked, truth, 10), 10).first()
+    assert (found["n_reviewers"], found["recall_at_k"]) == (1, 1.0)
