@@ -29,26 +29,34 @@ EVALUATION_COLUMNS = [
 ]
 
 
-def movie_index_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense integer ids 0..n-1 for every distinct movie title, stored for later jobs."""
-    return A.item_index(table(spark, folder, "review_history"), "movie", "movie_idx", run_folder(spark, "movie-index"))
+def movie_index_map(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Dense integer ids 0..n-1 for every distinct movie title, stored in the new folder ``index`` for later jobs.
+
+    ``fit_als`` reads the ids from there. Without it the map is stored in a
+    folder of this run.
+    """
+    history = table(spark, folder, "review_history")
+    return A.item_index(history, "movie", "movie_idx", index or run_folder(spark, "movie-index"))
 
 
-def _fit_history(spark: SparkSession, folder: str) -> tuple[A.FittedModel, DataFrame, str]:
+def _fit_history(spark: SparkSession, folder: str, index: str | None = None) -> tuple[A.FittedModel, DataFrame, str]:
     history = table(spark, folder, "review_history")
     work = run_folder(spark, "als")
     # The rating matrix feeds both the item index and the fit; store it once.
     RT.average_pairs(history, count_col=None).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    item_map = A.item_index(pairs, "movie", "movie_idx", f"{work}/index")
+    item_map = A.read_index(spark, index) if index else A.item_index(pairs, "movie", "movie_idx", f"{work}/index")
     fitted = A.fit(pairs, item_map)
     A.save(fitted, f"{work}/saved")
     return fitted, history, work
 
 
-def fit_als(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit rank-100 ALS on the mean ratings, save the model, return user and item factors."""
-    fitted, _, _ = _fit_history(spark, folder)
+def fit_als(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Fit rank-100 ALS on the mean ratings, save the model, return user and item factors.
+
+    With ``index``, movies keep the ids that ``movie_index_map`` stored there, and movies without one are left out.
+    """
+    fitted, _, _ = _fit_history(spark, folder, index)
     return A.factors(fitted)
 
 

@@ -10,6 +10,8 @@ because baskets are sets.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,16 +76,32 @@ def basket_stream(
     return writer.start()
 
 
+def _versions(spark: SparkSession, table: str, finished: bool) -> list[int]:
+    """Numbers of the versions of an itemset table, all or only those written to their end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*" + ("/_SUCCESS" if finished else ""))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(re.findall(r"/version=(\d+)", f.getPath().toString())[-1]) for f in found)
+
+
 def refresh_itemsets(
-    spark: SparkSession, baskets_path: str, out: str, key: str = "reviewer", min_support: float = 0.001
+    spark: SparkSession, baskets_path: str, table: str, key: str = "reviewer", min_support: float = 0.001
 ) -> DataFrame:
-    """Mine the current basket table, write its frequent itemsets to the new folder ``out`` and return them.
+    """Mine the current basket table, make the result the content of the itemset table and return it.
 
     One new basket changes their number and with it every threshold, so a refresh mines all baskets.
-    Call it as often as fresh itemsets are needed, not for every micro-batch.
+    Call it as often as fresh itemsets are needed, not for every micro-batch. Each refresh writes a new
+    version in the folder ``table``; ``read_itemsets`` reads the newest finished one, so readers never see
+    half a table and a refresh that was cut short changes nothing.
     """
-    P.mine(read_baskets(spark, baskets_path, key), "movies", min_support).itemsets.write.parquet(out)
-    return spark.read.parquet(out)
+    version = max(_versions(spark, table, finished=False), default=-1) + 1
+    mined = P.mine(read_baskets(spark, baskets_path, key), "movies", min_support).itemsets
+    mined.write.parquet(f"{table}/version={version}")
+    return read_itemsets(spark, table)
+
+
+def read_itemsets(spark: SparkSession, table: str) -> DataFrame:
+    """The frequent itemsets as of the last finished refresh: items and freq."""
+    return spark.read.parquet(f"{table}/version={_versions(spark, table, finished=True)[-1]}")
 
 
 def read_baskets(spark: SparkSession, baskets_path: str, key: str = "reviewer") -> DataFrame:

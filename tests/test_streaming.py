@@ -59,6 +59,8 @@ def test_basket_stream_ignores_redelivered_rows(spark, scratch):
 
     _deliver(df.limit(2), f"{src}/1")
     run()
+    first = SB.refresh_itemsets(spark, f"{scratch}/baskets", f"{scratch}/itemsets", min_support=0.5)
+    assert sorted(r["items"] for r in first.collect()) == [["A"], ["A", "B"], ["B"]]
     _deliver(df, f"{src}/2")
     _deliver(df, f"{src}/3")
     run()
@@ -66,6 +68,10 @@ def test_basket_stream_ignores_redelivered_rows(spark, scratch):
     assert got == {1: ["A", "B"], 2: ["A", "C"], 3: []}
     mined = SB.refresh_itemsets(spark, f"{scratch}/baskets", f"{scratch}/itemsets", min_support=0.5).collect()
     assert [(r["items"], r["freq"]) for r in mined] == [(["A"], 2)]
+    # a refresh that never finished is passed over, and the next one does not write into its folder
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/itemsets/version=2")
+    assert SB.read_itemsets(spark, f"{scratch}/itemsets").collect() == mined
+    assert SB.refresh_itemsets(spark, f"{scratch}/baskets", f"{scratch}/itemsets", min_support=0.5).collect() == mined
 
 
 def test_corpus_stream_matches_batch(spark, scratch):
