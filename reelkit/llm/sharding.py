@@ -5,9 +5,11 @@ shard with the least room that still holds it, found in a balanced search tree.
 shards the smallest capacity that needs no more than these is found by bisection, so all end up
 nearly equal in bytes.
 
-The packing handles a bounded number of items, however many groups there are: each group of at least
-1 / ``ITEMS`` of all bytes is an item, and smaller ones are first bundled by hash into ``ITEMS``
-parcels. A group larger than a shard cannot stay whole; it is cut into pieces of whole documents.
+Best fit puts groups of one size into the same shard until it is full, so a whole run of them is placed
+in one step. The driver packs the counts of the different sizes, of which there are fewer than the square
+root of twice the total bytes; the groups are put in order and find their shard in Spark.
+
+A group larger than a shard cannot stay whole; it is cut into pieces of whole documents.
 
 Nulls and odd rows: a null text has size 1, like an empty one, and null texts form a group. Repeated
 rows are rows of their own. An empty table gives an empty result. Columns named like the added ones
@@ -21,10 +23,14 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkit.sources.workspace import checkpoint_root
+from reelkit.operators.indexing import with_global_index
+from reelkit.sources.workspace import checkpoint_root, run_folder
 
 SHARDS = 16
-ITEMS = 4096
+#: A group with more than this part of all rows is looked up by several tasks.
+HOT = 256
+#: A group larger than a shard is cut into pieces of about this part of all bytes.
+PIECE = 4096
 #: Rows that are numbered together when slots are given out.
 RUN_ROWS = 50_000
 
@@ -73,72 +79,85 @@ class RoomTree:
         return first[0]
 
 
-def pack(sizes: list[int], capacity: int) -> list[int]:
-    """The shard of each item; sizes must fall, and none may exceed the capacity."""
-    tree, opened, shards = RoomTree(), 0, []
-    for size in sizes:
-        found = tree.take(size)
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        tree.put(found[0] - size, found[1])
-        shards.append(found[1])
-    return shards
-
+def pack(runs: list[tuple[int, int]], capacity: int, limit: int | None = None) -> list[list[tuple[int, int]]] | None:
+    """For each run (size, number of groups), how many groups go to which shard, in order of the groups.
 
-def pack_into(sizes: list[int], shards: int) -> list[int]:
-    """Pack falling sizes into at most ``shards`` shards of the smallest capacity found by bisection."""
-    if not sizes:
+    Sizes must fall, and none may exceed the capacity. None if more than ``limit`` shards would be needed.
+    """
+    tree, opened, placed = RoomTree(), 0, []
+    for size, left in runs:
+        parts = []
+        while left:
+            found = tree.take(size)
+            if found is None:
+                if opened == limit:
+                    return None
+                found, opened = (capacity, opened), opened + 1
+            n = min(left, found[0] // size)
+            tree.put(found[0] - n * size, found[1])
+            parts.append((n, found[1]))
+            left -= n
+        placed.append(parts)
+    return placed
+
+
+def pack_into(runs: list[tuple[int, int]], shards: int) -> list[list[tuple[int, int]]]:
+    """Pack runs of falling sizes into at most ``shards`` shards of the smallest capacity found by bisection."""
+    if not runs:
         return []
-    low = max(sizes[0], -(-sum(sizes) // shards))
-    high = low + sizes[0]
-    while max(pack(sizes, high)) >= shards:
-        high += sizes[0]
-    best = pack(sizes, high)
-    for _ in range(24):
-        if low >= high:
-            break
+    low = max(runs[0][0], -(-sum(size * n for size, n in runs) // shards))
+    high = low + runs[0][0]  # always enough: a group is turned away only where less than its size is left
+    best = None
+    while low < high:
         middle = (low + high) // 2
-        tried = pack(sizes, middle)
-        if max(tried) < shards:
+        tried = pack(runs, middle, shards)
+        if tried:
             best, high = tried, middle
         else:
             low = middle + 1
-    return best
+    return best or pack(runs, high, shards)
 
 
 def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Add ``size`` (UTF-8 bytes plus 1) and ``shard`` to every document. Texts are not shuffled."""
+    """Add ``size`` (UTF-8 bytes plus 1) and ``shard`` to every document."""
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     group = F.coalesce(F.md5("text"), F.lit("null"))
-    checkpoint_root(docs.sparkSession)
-    sums = docs.select(group.alias("_group"), size.alias("size")).groupBy("_group").agg(F.sum("size").alias("size")).checkpoint()
-    total = sums.agg(F.sum("size")).first()[0] or 0
-    least = max(1, -(-total // ITEMS))
-    large = sums.where(F.col("size") >= least).collect()  # at most ITEMS groups
-    cut = {r["_group"]: -(-r["size"] // least) for r in large if r["size"] * shards > total}  # at most ``shards``
-
-    parts = F.coalesce(F.create_map(*[F.lit(x) for kv in cut.items() for x in kv])[F.col("_group")], F.lit(1)) if cut else F.lit(1)
-    piece = F.pmod(F.xxhash64("doc_id", F.lit(5)), parts).cast("int")
-    marked = docs.withColumns({"size": size, "_group": group}).withColumn("_piece", piece)
-
-    items = [(r["size"], r["_group"], 0) for r in large if r["_group"] not in cut]
-    if cut:
-        pieces = marked.where(F.col("_group").isin(list(cut))).groupBy("_group", "_piece").agg(F.sum("size").alias("size"))
-        items += [(r["size"], r["_group"], r["_piece"]) for r in pieces.collect()]
-    parcel = F.pmod(F.xxhash64("_group"), F.lit(ITEMS)).cast("int")
-    small = sums.where(F.col("size") < least).groupBy(parcel.alias("parcel")).agg(F.sum("size").alias("size"))
-    items += [(r["size"], "", r["parcel"]) for r in small.collect()]
-    items.sort(key=lambda x: (-x[0], x[1], x[2]))
-
-    shard_of = {(g, p): s for (_, g, p), s in zip(items, pack_into([x[0] for x in items], shards))}
-    named = [(g, p, s) for (g, p), s in shard_of.items() if g]
-    table = docs.sparkSession.createDataFrame(named, "_group string, _piece int, _own int")
-    parcels = F.split(F.lit(",".join(str(shard_of.get(("", p), 0)) for p in range(ITEMS))), ",").cast("array<int>")
-    return (
-        marked.join(F.broadcast(table), ["_group", "_piece"], "left")  # at most two rows for each of ITEMS
-        .withColumn("shard", F.coalesce("_own", F.get(parcels, parcel)))
-        .drop("_group", "_piece", "_own")
-    )
+    sums = docs.select(group.alias("_group"), size.alias("_size")).groupBy("_group")
+    sums = sums.agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_rows")).checkpoint()
+    total, rows = sums.agg(F.sum("_size"), F.sum("_rows")).first()
+
+    # fewer than ``shards`` groups are larger than a shard, and fewer than HOT hold many rows
+    cut = F.col("_size") * shards > F.lit(total or 0)
+    hot = sums.where(cut | (F.col("_rows") * HOT > F.lit(rows or 0))).select(
+        "_group", cut.alias("_cut"),
+        F.ceil(F.greatest(F.col("_rows") * HOT / (rows or 1), F.when(cut, F.col("_size") * PIECE / (total or 1)))).alias("_parts"),
+    ).checkpoint()
+    piece = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(5)), "_parts"), F.lit(0))
+    marked = docs.withColumns({"size": size, "_group": group}).join(F.broadcast(hot), "_group", "left").withColumn("_piece", piece)
+
+    whole = sums.join(F.broadcast(hot.where("_cut")), "_group", "left_anti").select("_group", F.lit(-1).cast("long").alias("_piece"), "_size")
+    pieces = marked.where("_cut").groupBy("_group", "_piece").agg(F.sum("size").alias("_size"))
+    order = [F.col("_size").desc(), F.col("_group"), F.col("_piece")]
+    items = with_global_index(whole.unionByName(pieces), order, "_at", run_folder(spark, "shards"))
+    counted = items.groupBy("_size").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("_size").desc()).collect()
+
+    table, at = [], 0
+    for run in pack_into([tuple(r) for r in counted], shards):
+        ends = []
+        for n, shard in run:
+            at += n
+            ends.append((at, shard))
+        table.append((counted[len(table)]["_size"], ends))
+    runs = spark.createDataFrame(table, "_size long, _ends array<struct<at: long, shard: int>>")
+    own = F.filter("_ends", lambda e: e["at"] > F.col("_at"))[0]["shard"]
+    placed = items.join(F.broadcast(runs), "_size").select("_group", "_piece", own.alias("shard"))  # one row for each size
+
+    # a hot group that stays whole is listed once for each of its pieces
+    each = F.when(F.col("_piece") >= 0, F.array("_piece")).otherwise(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))
+    listed = placed.join(F.broadcast(hot.drop("_cut")), "_group", "left").select("_group", F.explode(each).alias("_piece"), "shard")
+    return marked.drop("shard", "_cut", "_parts").join(listed, ["_group", "_piece"]).drop("_group", "_piece")
 
 
 def with_slots(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -139,16 +139,56 @@ def test_links_form_chains_across_tries(spark):
     assert {r["root"] for r in roots} == {0} and {r["node"] for r in roots} == set(chain[1:])
 
 
-def test_packing_uses_the_tightest_shard():
-    assert sharding.pack([7, 6, 4, 3], 10) == [0, 1, 1, 0]
+def _best_fit(sizes, capacity):
+    """Plain best-fit decreasing, one size at a time: the shard of each."""
+    rooms, found = [], []
+    for size in sizes:
+        fits = [(room, i) for i, room in enumerate(rooms) if room >= size]
+        if not fits:
+            fits = [(capacity, len(rooms))]
+            rooms.append(capacity)
+        rooms[min(fits)[1]] -= size
+        found.append(min(fits)[1])
+    return found
+
+
+def test_packing_runs_equals_packing_one_by_one():
+    assert _best_fit([7, 6, 4, 3], 10) == [0, 1, 1, 0]
+    rng = random.Random(5)
+    for top in (5, 40, 1000):
+        sizes = sorted((rng.randrange(1, top) for _ in range(500)), reverse=True)
+        runs = sorted(Counter(sizes).items(), reverse=True)
+        for capacity in (top, 3 * top, sum(sizes) // 7 + top):
+            got = [shard for run in sharding.pack(runs, capacity) for n, shard in run for _ in range(n)]
+            assert got == _best_fit(sizes, capacity)
+
+
+def test_shards_are_as_small_as_they_can_be():
     rng = random.Random(5)
     sizes = sorted((rng.randrange(1, 100) for _ in range(500)), reverse=True)
+    runs = sorted(Counter(sizes).items(), reverse=True)
     loads = Counter()
-    for size, shard in zip(sizes, sharding.pack_into(sizes, 16)):
-        loads[shard] += size
+    for (size, _), run in zip(runs, sharding.pack_into(runs, 16)):
+        for n, shard in run:
+            loads[shard] += n * size
     assert len(loads) == 16 and max(loads.values()) - min(loads.values()) <= 2
 
 
+def test_groups_are_packed_by_falling_size(spark):
+    rng = random.Random(8)
+    texts = [f"{i:03d}" + "x" * rng.randrange(40) for i in range(200)]
+    rows = sharding.assign(_texts(spark, texts + texts[:50]), 4).collect()
+    groups = Counter(texts + texts[:50])
+    sized = sorted(((len(t) + 1) * n for t, n in groups.items()), reverse=True)
+    want, got = Counter(), Counter()
+    for (size, _), run in zip(sorted(Counter(sized).items(), reverse=True), sharding.pack_into(sorted(Counter(sized).items(), reverse=True), 4)):
+        for n, shard in run:
+            want[size, shard] += n
+    for text, shard in {(r["text"], r["shard"]) for r in rows}:
+        got[(len(text) + 1) * groups[text], shard] += 1
+    assert len(rows) == 250 and got == want
+
+
 def test_groups_stay_whole_and_slots_have_no_gaps(spark, monkeypatch):
     monkeypatch.setattr(sharding, "RUN_ROWS", 7)
     texts = [f"text {i % 90} " + "x" * (i % 90) for i in range(300)]
