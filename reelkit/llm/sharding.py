@@ -181,6 +181,6 @@ def with_slots(rows: DataFrame, order: list[str]) -> DataFrame:
 def layout(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every document; the checksum of a null text is null."""
     checkpoint_root(docs.sparkSession)
-    placed = assign(docs.select("doc_id", "text"), shards)
-    rows = placed.select("doc_id", "size", F.crc32("text").alias("text_crc32"), "shard").checkpoint()
+    summed = docs.select("doc_id", "text", F.crc32("text").alias("text_crc32"))  # before the join, which then needs no texts
+    rows = assign(summed, shards).select("doc_id", "size", "text_crc32", "shard").checkpoint()
     return with_slots(rows, ["doc_id", "text_crc32", "size"])
