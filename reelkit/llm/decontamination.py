@@ -10,7 +10,8 @@ A window that shares no shingle with any item has similarity 0, so only windows
 are fingerprinted. Windows at exactly 0.8 differ from their item by about ten bits; the radius is 23.
 
 The items are read in blocks of at most ``BLOCK_ITEMS`` items and ``BLOCK_BYTES`` bytes on average, each
-sent to all tasks for one pass over the documents, so benchmarks of any number of items work.
+sent to all tasks for one pass over the documents and released after it, so benchmarks of any number of
+items work.
 
 Words are runs of characters other than ASCII white space, in lower case and without punctuation around
 them. An item or text of fewer than five words is a single shingle. Nulls and texts without words match
@@ -20,14 +21,17 @@ nothing. Repeated items are reported under each of their ids. Added columns repl
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.sources.workspace import run_folder
+
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RADIUS = 23
@@ -144,9 +148,23 @@ def _indexes(benchmark: DataFrame, threshold: float):
         yield ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()], threshold)
 
 
-def _matches(docs: DataFrame, index: ItemIndex) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _stored(docs: DataFrame, benchmark: DataFrame, threshold: float, pick: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """What ``pick`` makes of the documents and the matches of their texts, stored block by block.
+
+    The items of a block leave the executors before those of the next one are sent.
+    """
+    spark = docs.sparkSession
+    folder, paths = run_folder(spark, "leaks"), []
+    for index in _indexes(benchmark, threshold):
+        shared = spark.sparkContext.broadcast(index)
+        del index
+        paths.append(f"{folder}/{len(paths)}")
+        pick(docs, _matches(shared)).write.parquet(paths[-1])
+        shared.destroy()
+    return spark.read.parquet(*paths)
 
+
+def _matches(shared: Broadcast) -> Column:
     @F.pandas_udf(MATCHES)
     def match(texts: pd.Series) -> pd.Series:
         names = ("item_id", "start_word", "n_words", "similarity")
@@ -157,13 +175,11 @@ def _matches(docs: DataFrame, index: ItemIndex) -> Column:
 
 def find(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): the best window for each document and item it holds."""
-    texts = docs.select("doc_id", "text")
-    parts = [texts.select("doc_id", F.inline(_matches(texts, i))) for i in _indexes(benchmark, threshold)]
-    return reduce(DataFrame.unionAll, parts)
+    return _stored(docs, benchmark, threshold, lambda rows, found: rows.select("doc_id", F.inline(found)))
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    for index in _indexes(benchmark, threshold):
-        docs = docs.where(F.size(_matches(docs, index)) == 0)
-    return docs
+    text = F.md5("text").alias("_text")
+    leaks = _stored(docs, benchmark, threshold, lambda rows, found: rows.where(F.size(found) > 0).select(text))
+    return docs.withColumn("_text", text).join(leaks, "_text", "left_anti").drop("_text")
