@@ -1,12 +1,14 @@
 """Quality classifier by co-training two views of a document.
 
 One logistic model sees the text (hashed three-byte grams), the other the page's metadata (source,
-language, length). Both start from labelled documents. In each round each model labels the unlabelled
-documents it is surest of, and hands them to the other model as further examples. In the end each view
-is calibrated on labelled documents that neither was fitted on, and their log-odds are added up.
+language, length). Both start from labelled documents. In each round both models score every unlabelled
+document, and each hands those it is surest of to the other as further examples: up to ``HANDED`` of each
+source, so that sources which no labelled document has get a weight too, and none whose label it gives a
+chance below ``SURE``. (Sources are hashed into 64 values, which bounds the examples of a round.) In the end each view is calibrated on labelled documents
+that neither was fitted on, and their log-odds are added up.
 
-The models are fitted on bounded samples chosen by hash: ``LABELLED`` labelled documents and a pool of
-``POOL`` unlabelled ones. The result scores every document over its whole text.
+The first models are fitted on at most ``LABELLED`` labelled documents, chosen by hash. The result scores
+every document over its whole text.
 
 Nulls and odd rows: a null text has no grams, null metadata are values of their own, and labels without
 a document or a value are ignored. Documents labelled more than once count once for each label. Without
@@ -18,16 +20,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.sources.workspace import checkpoint_root
 
 LABELLED = 6000
-POOL = 6000
 ROUNDS = 4
-#: Of the pool, the share that each model hands over in a round.
-HANDED = 0.05
+#: Documents of each source that each model hands over in a round.
+HANDED = 32
+#: The least chance that a model gives to a label that it hands over.
+SURE = 0.8
 GRAMS = 1024
 META = 160
 
@@ -72,57 +75,80 @@ def _odds(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
-    """One model for each of two views; ``labels`` is 1, 0, or -1 for the pool."""
-    known = [np.where(labels >= 0, labels, -1) for _ in views]
-    good = labels[labels >= 0].mean()
-    models = []
-    for step in range(rounds + 1):
-        models = [fit_logistic(x[k >= 0], k[k >= 0]) for x, k in zip(views, known)]
-        if step == rounds:
-            break
-        for i, (x, model) in enumerate(zip(views, models)):
-            other = known[1 - i]
-            free = np.flatnonzero(other < 0)
-            ordered = free[np.argsort(_odds(x[free], model), kind="stable")]
-            n = int(HANDED * (labels < 0).sum())
-            bad = min(round(n * (1 - good)), len(ordered))
-            best = min(n - bad, len(ordered) - bad)
-            other[ordered[:bad]] = 0
-            other[ordered[len(ordered) - best :]] = 1
-    return models
-
-
-def fit(docs: DataFrame, labels: DataFrame) -> dict:
-    """Co-trained and calibrated models from documents and (doc_id, quality) labels."""
-    checkpoint_root(docs.sparkSession)
-    usable = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("_y"))
-    chosen = usable.orderBy(F.xxhash64("doc_id", "_y"), "doc_id").limit(LABELLED)
-    pool = docs.select("doc_id").where("doc_id is not null").join(usable, "doc_id", "left_anti")
-    pool = pool.orderBy(F.xxhash64("doc_id"), "doc_id").limit(POOL).withColumn("_y", F.lit(-1))
-    picked = chosen.union(pool).checkpoint()
+def text_odds(model: np.ndarray) -> Column:
+    """Log-odds of a text by the model of texts."""
+
+    @F.arrow_udf("double")
+    def odds(texts: pa.Array) -> pa.Array:
+        return pa.array([float(_odds(text_features(t.encode("utf-8", "surrogatepass")), model)) for t in texts.to_pylist()], pa.float64())
+
+    return odds(F.coalesce("text", F.lit("")))
+
+
+def meta_odds(model: np.ndarray) -> Column:
+    """Log-odds of a document by the model of metadata."""
+    table = F.array(*[F.lit(float(w)) for w in model[:-1]])
+    return F.aggregate(meta_features(), F.lit(float(model[-1])), lambda acc, i: acc + F.get(table, i))
+
+
+def examples(docs: DataFrame, picked: DataFrame) -> tuple[list, list[np.ndarray]]:
+    """The rows of ``picked``, joined to their documents, and the features of these in both views."""
 
     @F.arrow_udf("binary")
     def grams(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(t.encode("utf-8", "surrogatepass")).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    sample = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(picked), "doc_id")  # LABELLED + POOL ids
-    rows = sample.select("doc_id", "_y", grams(F.coalesce("text", F.lit(""))).alias("t"), meta_features().alias("m")).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["_y"], r["t"]))
-    y = np.array([r["_y"] for r in rows], int)
-    if len({*y[y >= 0]}) < 2:
-        return {"share": float(y[y >= 0].mean()) if (y >= 0).any() else 0.5}
-    text = np.frombuffer(b"".join(r["t"] for r in rows), np.float32).reshape(-1, GRAMS)
+    found = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(picked), "doc_id")
+    rows = found.select(*picked.columns, grams(F.coalesce("text", F.lit(""))).alias("t"), meta_features().alias("m")).collect()
+    rows.sort()
     meta = np.zeros((len(rows), META), np.float32)
-    meta[np.arange(len(rows))[:, None], [r["m"] for r in rows]] = 1
-    held = (np.arange(len(rows)) % 3 == 0) & (y >= 0)
-    if len({*y[held]}) < 2 or len({*y[~held & (y >= 0)]}) < 2:
-        held = y >= 0
-        train = np.ones(len(rows), bool)
-    else:
-        train = ~held
-    models = co_train([text[train], meta[train]], y[train])
-    scales = [fit_logistic(_odds(x[held], m)[:, None] / 10, y[held], steps=500) for x, m in zip((text, meta), models)]
+    if rows:
+        meta[np.arange(len(rows))[:, None], [r["m"] for r in rows]] = 1
+    return rows, [np.frombuffer(b"".join(r["t"] for r in rows), np.float32).reshape(-1, GRAMS), meta]
+
+
+def surest(free: DataFrame, labelled: DataFrame, models: list[np.ndarray], handed: list[tuple[int, int]]) -> DataFrame:
+    """(doc_id, view, y): the documents that each view is surest of, for each source, and the label it gives them.
+
+    Labelled documents and those that a view has ``handed`` over before, as (doc_id, view), are left out.
+    """
+    odds = free.select("doc_id", meta_features()[0].alias("source"), F.array(text_odds(models[0]), meta_odds(models[1])).alias("odds"))
+    each = odds.join(labelled, "doc_id", "left_anti").select("doc_id", "source", F.posexplode("odds").alias("view", "odds"))
+    each = each.where(F.abs("odds") >= float(np.log(SURE / (1 - SURE))))
+    before = free.sparkSession.createDataFrame(handed, "doc_id long, view int")  # at most 128 * HANDED for each round
+    sure = Window.partitionBy("view", "source").orderBy(F.abs("odds").desc(), F.xxhash64("doc_id"), "doc_id")
+    ranked = each.join(F.broadcast(before), ["doc_id", "view"], "left_anti").withColumn("rank", F.row_number().over(sure))
+    return ranked.where(F.col("rank") <= HANDED).select("doc_id", "view", (F.col("odds") > 0).cast("int").alias("y")).distinct()
+
+
+def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> dict:
+    """Co-trained and calibrated models from documents and (doc_id, quality) labels."""
+    checkpoint_root(docs.sparkSession)
+    usable = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("y"))
+    chosen = usable.orderBy(F.xxhash64("doc_id", "y"), "doc_id").limit(LABELLED)
+    rows, views = examples(docs, chosen.checkpoint())
+    y = np.array([r["y"] for r in rows], int)
+    if len({*y}) < 2:
+        return {"share": float(y.mean()) if len(y) else 0.5}
+    held = np.arange(len(rows)) % 3 == 0
+    train = ~held
+    if len({*y[held]}) < 2 or len({*y[train]}) < 2:
+        held = train = np.ones(len(rows), bool)
+
+    known = [(x[train], y[train]) for x in views]
+    free, handed = docs.where("doc_id is not null"), []
+    models = [fit_logistic(*k) for k in known]
+    for _ in range(rounds):
+        found, features = examples(docs, surest(free, usable.select("doc_id"), models, handed))
+        if not found:
+            break
+        handed += sorted({(r["doc_id"], r["view"]) for r in found})
+        view, given = np.array([r["view"] for r in found]), np.array([r["y"] for r in found])
+        for i, (x, labels_of) in enumerate(known):
+            new = view != i  # each view learns from what the other is sure of
+            known[i] = np.concatenate((x, features[i][new])), np.concatenate((labels_of, given[new]))
+        models = [fit_logistic(*k) for k in known]
+    scales = [fit_logistic(_odds(x[held], m)[:, None] / 10, y[held], steps=500) for x, m in zip(views, models)]
     share = float(y[held].mean())
     return {"share": share, "models": models, "scales": scales, "prior": float(np.log(share / (1 - share)))}
 
@@ -133,18 +159,10 @@ def score(docs: DataFrame, fitted: dict, threshold: float = 0.5) -> DataFrame:
         same = F.lit(fitted["share"])
         return docs.withColumns({"text_score": same, "meta_score": same, "score": same, "kept": same >= threshold})
     (text_model, meta_model), (text_scale, meta_scale) = fitted["models"], fitted["scales"]
-
-    @F.arrow_udf("double")
-    def text_odds(texts: pa.Array) -> pa.Array:
-        found = [_odds(text_features(t.encode("utf-8", "surrogatepass")), text_model) for t in texts.to_pylist()]
-        return pa.array([float(x / 10 * text_scale[0] + text_scale[1]) for x in found], pa.float64())
-
-    table = F.array(*[F.lit(float(w)) for w in meta_model[:-1]])
-    raw = F.aggregate(meta_features(), F.lit(float(meta_model[-1])), lambda acc, i: acc + F.get(table, i))
     chance = lambda x: 1 / (1 + F.exp(-x))
     return docs.withColumns({
-        "_text": text_odds(F.coalesce("text", F.lit(""))),
-        "_meta": raw / 10 * float(meta_scale[0]) + float(meta_scale[1]),
+        "_text": text_odds(text_model) / 10 * float(text_scale[0]) + float(text_scale[1]),
+        "_meta": meta_odds(meta_model) / 10 * float(meta_scale[0]) + float(meta_scale[1]),
     }).withColumns({
         "text_score": chance(F.col("_text")),
         "meta_score": chance(F.col("_meta")),

@@ -306,3 +306,31 @@ def test_held_out_quality(spark, sf001):
     fitted = quality_classifier.fit(docs, labels.where("doc_id % 3 != 0"))
     tested = quality_classifier.score(docs, fitted).join(labels.where("doc_id % 3 = 0"), "doc_id")
     assert tested.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.9
+
+
+def test_sources_without_labels_learn_from_the_texts(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        good = i % 2 == 0
+        source = ("fine" if good else "junk") if i >= 400 else "a" if (i % 10 < 8) == good else "b"
+        rows.append((i, " ".join(rng.choice(["calm", "clear", "sound"] if good else ["buy", "spam", "click"]) for _ in range(20)), source, "en", 100))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars int")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels, rounds=2))
+    by_source = {r["source"]: r["m"] for r in scored.groupBy("source").agg(F.avg("meta_score").alias("m")).collect()}
+    assert by_source["fine"] > by_source["junk"] + 0.2
+
+
+def test_benchmark_blocks_find_what_one_block_finds(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [" ".join(_words(rng, 12, 5000)) for _ in range(30)]
+    texts = [" ".join(_words(rng, 30, 5000) + ([items[i]] if i % 3 == 0 else [])) for i in range(30)] + [None, ""]
+    docs = _texts(spark, texts)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    one = sorted(decontamination.find(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 8)
+    assert sorted(decontamination.find(docs, benchmark).collect()) == one
+    assert {(r["doc_id"], r["item_id"]) for r in one} == {(i, i) for i in range(0, 30, 3)}
+    kept = {r["doc_id"] for r in decontamination.clean(docs, benchmark).collect()}
+    assert kept == {i for i in range(32) if i % 3 or i >= 30}
