@@ -3,8 +3,8 @@
 One logistic model sees the text (hashed three-byte grams), the other the page's metadata (source,
 language, length). Both start from labelled documents. In each round both models score every unlabelled
 document, and each hands those it is surest of to the other as further examples: up to ``HANDED`` of each
-source, so that sources which no labelled document has get a weight too, and none whose label it gives a
-chance below ``SURE``. (Sources are hashed into 64 values, which bounds the examples of a round.) In the end each view is calibrated on labelled documents
+source, good and bad ones in the proportion of the labels, so that sources which no labelled document has
+get a weight too. (Sources are hashed into 64 values, which bounds the examples of a round.) In the end each view is calibrated on labelled documents
 that neither was fitted on, and their log-odds are added up.
 
 The first models are fitted on at most ``LABELLED`` labelled documents, chosen by hash. The result scores
@@ -29,8 +29,8 @@ LABELLED = 6000
 ROUNDS = 4
 #: Documents of each source that each model hands over in a round.
 HANDED = 32
-#: The least chance that a model gives to a label that it hands over.
-SURE = 0.8
+#: A model hands over a label only if it makes it this many times as likely, in odds, as among labelled documents.
+SURE = 4.0
 GRAMS = 1024
 META = 160
 
@@ -107,18 +107,21 @@ def examples(docs: DataFrame, picked: DataFrame) -> tuple[list, list[np.ndarray]
     return rows, [np.frombuffer(b"".join(r["t"] for r in rows), np.float32).reshape(-1, GRAMS), meta]
 
 
-def surest(free: DataFrame, labelled: DataFrame, models: list[np.ndarray], handed: list[tuple[int, int]]) -> DataFrame:
+def surest(free: DataFrame, labelled: DataFrame, models: list[np.ndarray], share: float, handed: list[tuple[int, int]]) -> DataFrame:
     """(doc_id, view, y): the documents that each view is surest of, for each source, and the label it gives them.
 
-    Labelled documents and those that a view has ``handed`` over before, as (doc_id, view), are left out.
+    ``share`` is that of good documents. Labelled documents and those that a view has ``handed`` over before, as (doc_id, view), are left out.
     """
     odds = free.select("doc_id", meta_features()[0].alias("source"), F.array(text_odds(models[0]), meta_odds(models[1])).alias("odds"))
     each = odds.join(labelled, "doc_id", "left_anti").select("doc_id", "source", F.posexplode("odds").alias("view", "odds"))
-    each = each.where(F.abs("odds") >= float(np.log(SURE / (1 - SURE))))
+    proof = F.col("odds") - float(np.log(share / (1 - share)))
+    each = each.withColumns({"proof": F.abs(proof), "y": (proof > 0).cast("int")}).where(F.col("proof") >= float(np.log(SURE)))
     before = free.sparkSession.createDataFrame(handed, "doc_id long, view int")  # at most 128 * HANDED for each round
-    sure = Window.partitionBy("view", "source").orderBy(F.abs("odds").desc(), F.xxhash64("doc_id"), "doc_id")
+    sure = Window.partitionBy("view", "source", "y").orderBy(F.desc("proof"), F.xxhash64("doc_id"), "doc_id")
     ranked = each.join(F.broadcast(before), ["doc_id", "view"], "left_anti").withColumn("rank", F.row_number().over(sure))
-    return ranked.where(F.col("rank") <= HANDED).select("doc_id", "view", (F.col("odds") > 0).cast("int").alias("y")).distinct()
+    good = round(HANDED * share)
+    ranked = ranked.where(F.col("rank") <= HANDED).where(F.col("rank") <= F.when(F.col("y") == 1, good).otherwise(HANDED - good))
+    return ranked.select("doc_id", "view", "y").distinct()
 
 
 def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> dict:
@@ -137,9 +140,9 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> dict:
 
     known = [(x[train], y[train]) for x in views]
     free, handed = docs.where("doc_id is not null"), []
-    models = [fit_logistic(*k) for k in known]
+    models, share = [fit_logistic(*k) for k in known], float(y[train].mean())
     for _ in range(rounds):
-        found, features = examples(docs, surest(free, usable.select("doc_id"), models, handed))
+        found, features = examples(docs, surest(free, usable.select("doc_id"), models, share, handed))
         if not found:
             break
         handed += sorted({(r["doc_id"], r["view"]) for r in found})
