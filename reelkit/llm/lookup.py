@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: Keys with at least this share of all rows are looked up without a shuffle; there are at most 1 / HOT of them.
 HOT = 1 / 1024
 
 
+def _literal(value: object) -> Column:
+    """A collected value as a constant column."""
+    if isinstance(value, Row):
+        return F.struct(*[_literal(v).alias(name) for name, v in value.asDict().items()])
+    return F.lit(value)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, count: str = "n") -> DataFrame:
     """Add the columns of ``table``, one row for each ``key``, to all ``rows`` with that key.
 
@@ -16,7 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, count: str = "n") -> Dat
     read twice, so they should be stored. Rows with a null key are left out.
     """
     least = HOT * (table.agg(F.sum(count)).first()[0] or 0)
-    hot = F.broadcast(table.where(F.col(count) >= least))
+    hot = table.where(F.col(count) >= least)
     cold = table.where(F.col(count) < least)
-    spread = rows.join(hot.select(key), key, "left_anti").join(cold, key)
-    return rows.join(hot, key).unionByName(spread).drop(count)
+    # so few keys are told apart by a filter, which takes no join over all rows
+    names = [_literal(r[0]) for r in hot.select(key).where(F.col(key).isNotNull()).collect()]
+    spread = rows.where(~F.col(key).isin(names)) if names else rows
+    return rows.join(F.broadcast(hot), key).unionByName(spread.join(cold, key)).drop(count)
