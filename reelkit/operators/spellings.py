@@ -1,9 +1,10 @@
 """Names that are probably spellings of one thing, found without comparing all pairs.
 
 Two names match if their folded forms hold the same digits in the same order and differ by at most a tenth of the
-longer form's length in single-character edits. If the longer form is cut into one more piece than edits are allowed,
-at least one piece stays whole and stands in the other form at most that many places away. So each name is filed
-under its own pieces and looked up under its parts of the right length and place; every match is found.
+longer form's length in single-character edits. Their letters alone then differ by no more edits. If the letters of the
+longer form are cut into one more piece than edits are allowed, at least one piece stays whole and stands in the other
+form at most that many places away. So each name is filed under its own pieces and looked up under its parts of the
+right length and place; every match is found. Pieces hold letters only, since a year at the end is shared by many names.
 """
 
 from __future__ import annotations
@@ -24,29 +25,35 @@ def fold(name: str) -> str:
     return " ".join(unicodedata.normalize("NFC", name.lower()).split())
 
 
-def _pieces(length: int) -> list[tuple[int, int]]:
-    """(start, end) of the pieces that a form of this length is cut into."""
-    n = length // CHARACTERS_PER_EDIT + 1
+def _parts(form: str) -> tuple[str, str]:
+    """The digits and the letters of a form."""
+    return re.sub("[^0-9]", "", form), "".join(c for c in form if c.isalpha())
+
+
+def _pieces(length: int, n: int) -> list[tuple[int, int]]:
+    """(start, end) of the ``n`` pieces that so many letters are cut into."""
     return [(length * i // n, length * (i + 1) // n) for i in range(n)]
 
 
 def own_keys(form: str) -> list[str]:
-    """The pieces of a form, marked with its length, their place and its digits."""
-    digits = re.sub("[^0-9]", "", form)
-    return [f"{digits}|{len(form)}|{i}|{form[a:b]}" for i, (a, b) in enumerate(_pieces(len(form)))]
+    """The pieces of a form's letters, marked with their number and place, the number of letters and the digits."""
+    digits, letters = _parts(form)
+    n = len(form) // CHARACTERS_PER_EDIT + 1
+    return [f"{digits}|{n}|{len(letters)}|{i}|{letters[a:b]}" for i, (a, b) in enumerate(_pieces(len(letters), n))]
 
 
 def looked_up(form: str) -> list[str]:
     """Keys of all forms, at least as long as this one, that may match it."""
-    digits, keys = re.sub("[^0-9]", "", form), set()
+    (digits, letters), keys = _parts(form), set()
     # lengths that are too far now may come near enough again where one more edit is allowed
-    for length in range(len(form), len(form) * CHARACTERS_PER_EDIT // (CHARACTERS_PER_EDIT - 1) + 1):
-        edits = length // CHARACTERS_PER_EDIT
-        if length - len(form) > edits:
-            continue
-        for i, (a, b) in enumerate(_pieces(length)):
-            for start in range(max(0, a - edits), min(a + edits, len(form) - (b - a)) + 1):
-                keys.add(f"{digits}|{length}|{i}|{form[start : start + b - a]}")
+    lengths = range(len(form), len(form) * CHARACTERS_PER_EDIT // (CHARACTERS_PER_EDIT - 1) + 1)
+    for edits in {n // CHARACTERS_PER_EDIT for n in lengths if n - len(form) <= n // CHARACTERS_PER_EDIT}:
+        for length in range(max(0, len(letters) - edits), len(letters) + edits + 1):
+            for i, (a, b) in enumerate(_pieces(length, edits + 1)):
+                for start in range(max(0, a - edits), min(a + edits, len(letters) - (b - a)) + 1):
+                    # edits that move the piece, and those that the letters after it still need
+                    if abs(start - a) + abs(length - len(letters) + start - a) <= edits:
+                        keys.add(f"{digits}|{edits + 1}|{length}|{i}|{letters[start : start + b - a]}")
     return sorted(keys)
 
 

@@ -9,7 +9,7 @@ import re
 from collections import Counter
 
 from reelkit.operators.sequences import frequent_sequences
-from reelkit.operators.spellings import fold, spellings
+from reelkit.operators.spellings import fold, looked_up, own_keys, spellings
 from reelkit.plans import mining
 
 
@@ -78,6 +78,14 @@ def test_spellings_match_enumeration(spark):
     assert len(found) > 50
 
 
+def test_titles_that_only_share_a_year_do_not_meet():
+    # made-up titles of one length and year
+    forms = [fold(f"{name} (2020)") for name in ("Abcdefghijklmn", "Opqrstuvwxyzab", "Mnbvcxzlkjhgfd")]
+    for a, b in itertools.permutations(forms, 2):
+        assert set(own_keys(a)) & set(looked_up(a))
+        assert not set(own_keys(a)) & set(looked_up(b))
+
+
 def test_jobs_answer(spark, sf001):
     assert mining.movie_sequences(spark, sf001).where("size(pattern) > 1").count() > 0
     titles = mining.table(spark, sf001, "review_history").groupBy("movie").agg(mining.F.count_distinct("reviewer"))
