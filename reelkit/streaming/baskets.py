@@ -36,12 +36,15 @@ def refresh_baskets(
     item: str,
     buckets: int,
 ) -> None:
-    """Record the batch's pairs and rebuild the baskets of the buckets it touched."""
+    """Record the batch's pairs and rebuild the baskets of the buckets it touched.
+
+    The rows of a bucket meet in one task before they are written, so a batch adds one file to each bucket.
+    """
     pairs = (
         batch.select(key, item).where(F.col(key).isNotNull()).distinct()
         .withColumn("bucket", _bucket(key, buckets))
     ).persist()
-    (pairs.withColumn("batch_id", F.lit(batch_id))
+    (pairs.withColumn("batch_id", F.lit(batch_id)).repartition("bucket")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch_id").parquet(pairs_path))
     touched = [r["bucket"] for r in pairs.select("bucket").distinct().collect()]
@@ -51,7 +54,7 @@ def refresh_baskets(
     stored = spark.read.parquet(pairs_path).where(F.col("bucket").isin(touched))
     rebuilt = B.set_baskets(stored.select(key, item, "bucket"), key, item, "movies")
     rebuilt = rebuilt.withColumn("bucket", _bucket(key, buckets))
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebuilt.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket").parquet(baskets_path))
 
 

@@ -74,6 +74,14 @@ def test_basket_stream_ignores_redelivered_rows(spark, scratch):
     assert SB.refresh_itemsets(spark, f"{scratch}/baskets", f"{scratch}/itemsets", min_support=0.5).collect() == mined
 
 
+def test_a_batch_adds_one_file_to_each_bucket(spark, scratch):
+    batch = spark.range(400).selectExpr("cast(id % 90 as int) as reviewer", "concat('m', id) as movie").repartition(16)
+    SB.refresh_baskets(spark, batch, 0, f"{scratch}/pairs", f"{scratch}/baskets", "reviewer", "movie", 4)
+    for path in (f"{scratch}/pairs", f"{scratch}/baskets"):
+        assert len(spark.read.parquet(path).inputFiles()) == 4
+    assert SB.read_baskets(spark, f"{scratch}/baskets").count() == 90
+
+
 def test_corpus_stream_matches_batch(spark, scratch):
     # Invented mail lines.
     lines = spark.createDataFrame(
