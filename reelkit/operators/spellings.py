@@ -66,6 +66,8 @@ def spellings(df: DataFrame, item: str = "movie", user: str = "reviewer") -> Dat
         return pd.DataFrame({"form": forms, "own": [own_keys(f) for f in forms], "sought": [looked_up(f) for f in forms]})
 
     sizes = df.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("name")).agg(F.count_distinct(user).alias("n"))
+    # names are small but their keys take long to make, so they are dealt out to all cores whatever their size
+    sizes = sizes.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, "name")
     keyed = sizes.select("name", "n", keys_of("name").alias("k")).select("name", "n", "k.*")
     side = lambda keys, s: keyed.select(F.struct("name", "n", "form").alias(s), F.explode(keys).alias("key"))
     met = side("own", "x").join(side("sought", "y"), "key").where("x.name != y.name")
