@@ -24,14 +24,13 @@ def normalize_stream(
 
     The job is stateless: no watermark, so a row is never dropped for arriving late.
     Each micro-batch writes both outputs under its own batch id, so a batch
-    replayed after a failure replaces its earlier partial output.
+    replayed after a failure replaces its earlier partial output. The batch is read
+    once for each output, which takes less time and memory than to hold its reviews.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         R.normalize_valid(batch, keep=keep).write.mode("overwrite").parquet(_batch_path(out, batch_id))
         R.quarantine(batch).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

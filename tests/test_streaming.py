@@ -48,6 +48,17 @@ def test_normalize_and_dedup_streams_resume(spark, scratch):
     assert sorted(map(tuple, dedup.collect())) == sorted(map(tuple, raw.distinct().collect()))
 
 
+def test_normalize_stream_does_not_hold_reviews_in_memory(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame(_raw_rows(), R.RAW_SCHEMA)
+    _deliver(raw, f"{scratch}/src/1")
+    held = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: held.append(df) or df)
+    stream = spark.readStream.schema(raw.schema).parquet(f"{scratch}/src/*/*.parquet")
+    SR.normalize_stream(stream, f"{scratch}/norm", f"{scratch}/bad", f"{scratch}/ck").awaitTermination()
+    assert (spark.read.parquet(f"{scratch}/norm").count(), spark.read.parquet(f"{scratch}/bad").count()) == (4, 1)
+    assert not held
+
+
 def test_basket_stream_ignores_redelivered_rows(spark, scratch):
     rows = [(1, "A"), (1, "B"), (2, "A"), (3, None), (2, "C")]
     df = spark.createDataFrame(rows, "reviewer int, movie string")
