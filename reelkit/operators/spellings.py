@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,17 +61,21 @@ def looked_up(form: str) -> list[str]:
 def spellings(df: DataFrame, item: str = "movie", user: str = "reviewer") -> DataFrame:
     """(title_a, title_b, distance, reviewers_a, reviewers_b) of each pair of names that match; a stands before b."""
 
-    @F.pandas_udf("form string, own array<string>, sought array<string>")
-    def keys_of(names: pd.Series) -> pd.DataFrame:
-        forms = [fold(n) for n in names]
-        return pd.DataFrame({"form": forms, "own": [own_keys(f) for f in forms], "sought": [looked_up(f) for f in forms]})
-
     sizes = df.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("name")).agg(F.count_distinct(user).alias("n"))
     # names are small but their keys take long to make, so they are dealt out to all cores whatever their size
     sizes = sizes.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, "name")
-    keyed = sizes.select("name", "n", keys_of("name").alias("k")).select("name", "n", "k.*")
-    side = lambda keys, s: keyed.select(F.struct("name", "n", "form").alias(s), F.explode(keys).alias("key"))
-    met = side("own", "x").join(side("sought", "y"), "key").where("x.name != y.name")
+
+    def side(keys_of: Callable[[str], list[str]], s: str) -> DataFrame:
+        @F.pandas_udf("form string, keys array<string>")
+        def keyed(names: pd.Series) -> pd.DataFrame:
+            forms = [fold(n) for n in names]
+            return pd.DataFrame({"form": forms, "keys": [keys_of(f) for f in forms]})
+
+        made = sizes.select("name", "n", keyed("name").alias("k")).select("name", "n", "k.*")
+        # Every name has keys. A plain explode would test for that below the grouping, and so make them for every row.
+        return made.select(F.struct("name", "n", "form").alias(s), F.explode_outer("keys").alias("key"))
+
+    met = side(own_keys, "x").join(side(looked_up, "y"), "key").where("x.name != y.name")
     pairs = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()  # structs compare by name first
     edits = F.floor(F.greatest(F.length("a.form"), F.length("b.form")) / CHARACTERS_PER_EDIT)
     judged = pairs.withColumn("distance", F.levenshtein("a.form", "b.form")).where(F.col("distance") <= edits)

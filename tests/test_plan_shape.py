@@ -82,3 +82,11 @@ def test_set_baskets_shuffle_once(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_collect_set" in plan
+
+
+def test_title_keys_are_made_for_titles_not_rows(spark, sf001):
+    found = mining.title_spellings(spark, sf001)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2, "expected one call for each side of the join, above the grouping"
+    found.collect()
+    assert "ReusedExchange" in _plan(found), "both sides read the same grouped titles"

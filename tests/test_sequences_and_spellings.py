@@ -78,6 +78,14 @@ def test_spellings_match_enumeration(spark):
     assert len(found) > 50
 
 
+def test_null_and_repeated_rows_of_titles(spark):
+    # made-up rows: a repeated one, a title without any known reviewer, and null titles
+    rows = [(1, "Up"), (1, "Up"), (2, "Up"), (None, "Up"), (None, "UP"), (3, None), (None, None)]
+    found = spellings(spark.createDataFrame(rows, "reviewer int, movie string")).collect()
+    assert [tuple(r) for r in found] == [("UP", "Up", 0, 0, 2)]
+    assert spellings(spark.createDataFrame(rows[-2:], "reviewer int, movie string")).count() == 0
+
+
 def test_titles_that_only_share_a_year_do_not_meet():
     # made-up titles of one length and year
     forms = [fold(f"{name} (2020)") for name in ("Abcdefghijklmn", "Opqrstuvwxyzab", "Mnbvcxzlkjhgfd")]
