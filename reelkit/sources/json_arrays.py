@@ -4,7 +4,7 @@ Files are read in splits and cut at closing braces. Which braces end a record de
 whether the split starts inside a string, and how deep in nested objects. So the splits are read twice. The first
 pass sums each split up in one row, for a start inside and outside a string; these rows, taken in order, tell every
 split where it starts. The second pass puts records together and writes them as JSON Lines. Records that reach over
-the edge of a split are joined from their parts.
+the edge of a split are joined from their parts; only if a file has several splits are records stored for that.
 """
 
 from __future__ import annotations
@@ -102,7 +102,11 @@ def to_lines(spark: SparkSession, paths: list[str], folder: str | None = None) -
     starts = starts.withColumn("change", F.when(F.col("inside"), F.col("within")).otherwise(F.col("outside")))
     starts = starts.select("path", "block", "inside", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("depth"))
     found = pieces.join(F.broadcast(starts), ["path", "block"]).select("path", "block", "value", "inside", "depth")  # one row for each split
-    found.mapInArrow(_records, "path string, block long, begins int, value string").write.parquet(f"{folder}/records")
+    records = found.mapInArrow(_records, "path string, block long, begins int, value string")
+    if splits.where("block > 0").isEmpty():  # every file was read by one task, so no record has parts to be joined
+        records.select("value").write.text(f"{folder}/lines")
+        return f"{folder}/lines"
+    records.write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
     in_order = Window.partitionBy("path").orderBy("block", "begins")
     parts = records.where("begins is not null").withColumn("record", F.sum("begins").over(in_order))  # two for each split at most
