@@ -13,13 +13,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.sources.workspace import run_folder
 
 _ESCAPES = re.compile(r"\\.", re.DOTALL)
 _STRINGS = re.compile(r'"[^"]*(?:"|$)')
+#: May stand before an array.
+_BLANKS = "\ufeff \t\r\n"
 
 
 def _after(piece: str, inside: bool, depth: int) -> tuple[bool, int]:
@@ -35,13 +37,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(batch[c].to_pylist() for c in batch.schema.names))
 
 
+def _to_sum_up() -> Column:
+    """What the first pass needs of a piece: its first character only, if no split of its file follows to be told where it starts."""
+    last = F.expr("_metadata.file_block_start + _metadata.file_block_length >= _metadata.file_size")
+    return F.when(last, F.left(F.ltrim("value", F.lit(_BLANKS)), F.lit(1))).otherwise(F.col("value"))
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each split: whether its quotes open or close a string, its change of depth for both starts, and its first character."""
     states, heads = {}, {}
     for path, block, piece in _rows(batches):
         outside, within = states.get((path, block), ((False, 0), (True, 0)))
         states[path, block] = _after(piece, *outside), _after(piece, *within)
-        heads[path, block] = heads.get((path, block)) or piece.lstrip("\ufeff \t\r\n")[:1]
+        heads[path, block] = heads.get((path, block)) or piece.lstrip(_BLANKS)[:1]
     rows = [(*key, int(o[0]), o[1], i[1], heads[key]) for key, (o, i) in states.items()]
     types = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
     names = ["path", "block", "flips", "outside", "within", "head"]
@@ -88,10 +96,11 @@ def to_lines(spark: SparkSession, paths: list[str], folder: str | None = None) -
     Raises ``ValueError`` for a file that does not start with an array.
     """
     folder = folder or run_folder(spark, "json-arrays")
-    pieces = spark.read.option("lineSep", "}").text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value"
-    )
-    pieces.mapInArrow(_summaries, "path string, block long, flips int, outside long, within long, head string").write.parquet(f"{folder}/splits")
+    text = spark.read.option("lineSep", "}").text(paths)
+    split = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")]
+    pieces = text.select(*split, "value")
+    needed = text.select(*split, _to_sum_up().alias("value"))
+    needed.mapInArrow(_summaries, "path string, block long, flips int, outside long, within long, head string").write.parquet(f"{folder}/splits")
     splits = spark.read.parquet(f"{folder}/splits")
     first = splits.where((F.col("head") != "")).groupBy("path").agg(F.min_by("head", "block").alias("head"))
     wrong = first.where("head != '['").select("path").orderBy("path").first()
